@@ -49,13 +49,17 @@ def build_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 _NUM = DECIMAL_PATTERN
 
-# Reference SQL (DuckDB, tables registered as views by name) for the daily table, written with plain
-# windows over each whole series; it states the result, not the distributed plan.
+# Reference SQL (DuckDB, tables registered as views by name) for the current feed versions.
+CURRENT_QUOTES_SQL = """
+SELECT permno, date, ticker, comnam, prc, ret, vol, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY permno, date ORDER BY loaded_at DESC) AS rn FROM quote_feed)
+WHERE rn = 1
+"""
+
+# Reference SQL for the daily table, written with plain windows over each whole series; it states the
+# result, not the distributed plan.
 DAILY_SERIES_SQL = f"""
-WITH cur AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY permno, date ORDER BY loaded_at DESC) AS rn FROM quote_feed)
-  WHERE rn = 1),
+WITH cur AS ({CURRENT_QUOTES_SQL}),
 p AS (
   SELECT date, CAST(year(date) AS INTEGER) AS year, strftime(date, '%Y-%m') AS month, ticker,
          comnam AS company_name, permno,

@@ -75,13 +75,17 @@ def _num(raw: str) -> str:
     return f"CASE WHEN regexp_matches(\"{raw}\", '{_NUM}') THEN CAST(regexp_extract(\"{raw}\", '{_NUM}', 1) AS DOUBLE) END"
 
 
+# Reference SQL (DuckDB) for the current filing versions (nulls in the key compare equal).
+CURRENT_FILINGS_SQL = """
+SELECT gvkey, datadate, tic, conm, costat, curcd, datafmt, consol, indfmt, fyr, "at", lt, ib, ni, sale, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY gvkey, datadate, curcd, datafmt, consol, indfmt
+                                   ORDER BY loaded_at DESC) AS rn FROM annual_filings)
+WHERE rn = 1
+"""
+
 # Reference SQL (DuckDB) for the fundamentals table.
 FUNDAMENTALS_SQL = f"""
-WITH cur AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY gvkey, datadate, curcd, datafmt, consol, indfmt
-                                 ORDER BY loaded_at DESC) AS rn FROM annual_filings)
-  WHERE rn = 1),
+WITH cur AS ({CURRENT_FILINGS_SQL}),
 k AS (
   SELECT tic AS ticker, conm AS company_name, datadate AS fiscal_date, CAST(year(datadate) AS INTEGER) AS year,
          CAST(gvkey AS BIGINT) AS gvkey, fyr AS fiscal_year_end_month,

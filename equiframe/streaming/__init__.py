@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep the current versions and the analytical tables up to date."""
