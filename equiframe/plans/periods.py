@@ -34,6 +34,15 @@ def _last_present(c: str):
     return F.max_by(c, F.when(F.col(c).isNotNull(), _order()))
 
 
+def _exact_mean(c: str):
+    """Mean of the quoted values, summed exactly as decimals (order-independent), as a double.
+
+    A double sum depends on the order partial sums meet in; quoted prices have few decimals, so their mean
+    often sits exactly on a rounding tie, and only an exact sum rounds such a mean the same way every run.
+    """
+    return F.avg(F.col(c).cast("decimal(38,18)")).cast("double")
+
+
 def yearly_summary(enriched: DataFrame, labels: DataFrame, periods: int = 252) -> DataFrame:
     """Performance and risk per (ticker, year), plus ``_first_date``/``_last_date`` of the group."""
     r = F.col("daily_return")
@@ -65,7 +74,7 @@ def monthly_returns(enriched: DataFrame) -> DataFrame:
              F.max("year").alias("year"),
              month_label(F.min("date")).alias("month_name"),
              (F.max("_month_growth") - F.lit(1.0)).alias("monthly_return"),
-             F.avg("price").alias("avg_price")),
+             _exact_mean("price").alias("avg_price")),
         schemas.MONTHLY_RETURNS)
 
 
@@ -117,7 +126,7 @@ SELECT ticker, month,
   CAST(max(year) AS INTEGER) AS year,
   strftime(min(date), '%b %Y') AS month_name,
   coalesce(product(1 + daily_return), 1) - 1 AS monthly_return,
-  avg(price) AS avg_price
+  CAST(avg(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) AS avg_price
 FROM d WHERE ticker IS NOT NULL
 GROUP BY ticker, month
 """
