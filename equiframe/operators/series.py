@@ -1,17 +1,21 @@
-"""Per-ticker daily series metrics computed as a two-level scan.
-
-A series is one ticker's rows ordered by (date, permno). Several securities can share a symbol, so
-one ticker may carry a large share of all rows; a window partitioned by ticker alone would put that
-whole series into one task. The scan therefore works in two levels:
-
-1. Within each ticker-day (a task holds at most the securities that share the symbol on one day),
-   windows ordered by permno give running products and maxima relative to the start of the day.
-2. One summary row per ticker-day (a task holds at most one ticker's trading days, a bound set by the
-   calendar) carries exclusive prefixes across days: the product of all earlier days, the greatest
-   index value so far, the series' first price and the last 19 returns before the day.
-
-Joining the day carries back to the rows gives each row's exact running values. Running products are
-multiplied in series order, so a ticker with one row per day reproduces a sequential scan bit for bit.
+"""Per-ticker daily series metrics, computed in bounded chunks.
+
+A series is one ticker's rows ordered by (date, permno). Several securities can share a symbol, so one
+ticker may carry a large share of all rows, and a window partitioned by ticker alone would put that
+whole series into one task. The series is therefore cut into chunks of about ``chunk_rows`` rows:
+
+1. Rows per ticker-day are counted (a partial aggregation), and a window over each ticker's days - one
+   row per trading day, a size the calendar bounds - gives every day its starting position. A chunk is
+   the run of days whose starting positions fall in the same block of ``chunk_rows``; an ordinary
+   ticker is a single chunk.
+2. Native window functions over (ticker, chunk), ordered by (date, permno), give running products,
+   peaks and the 20-row rolling volatility within the chunk.
+3. One summary row per chunk carries the exclusive prefix across chunks: the product of all earlier
+   rows, the greatest index value so far, the series' first price and the returns just before the
+   chunk (for the rolling window of the chunk's first 19 rows). The same is done per (chunk, year) for
+   the drawdown that restarts each calendar year.
+
+Joining those small carry tables back gives every row its exact running values.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 ROLLING_ROWS = 20
 PERIODS_PER_YEAR = 252
 PRICE_BASE = 100.0
-
+CHUNK_ROWS = 1 << 17
 
 
 def _nan() -> Column:
@@ -32,92 +36,140 @@ def _nan() -> Column:
 
 
 def _carry(prefix: Column, local_max: Column, local_min: Column) -> Column:
-    """Greatest value of prefix * x over a set whose max and min are given (handles a negative prefix)."""
+    """Greatest value of prefix * x over a set whose max and min are given (a negative prefix flips them)."""
     return F.when(prefix >= 0, prefix * local_max).otherwise(prefix * local_min)
 
 
+def _chunks(named: DataFrame, chunk_rows: int) -> DataFrame:
+    """(ticker, date, chunk, multi): days whose first position falls in the same block share a chunk;
+    ``multi`` marks tickers whose series spans more than one chunk."""
+    days = named.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_n").over(before), F.lit(0))
+    chunked = days.select("ticker", "date", F.floor(start / F.lit(chunk_rows)).cast("long").alias("_chunk"))
+    return chunked.withColumn("_multi", F.max("_chunk").over(Window.partitionBy("ticker")) > 0)
+
+
+def _chunk_carries(located: DataFrame, halo: int) -> tuple[DataFrame, DataFrame]:
+    """Carry tables for tickers spanning several chunks: per chunk and per (chunk, year)."""
+    r = F.col("daily_return")
+    order = [F.col("date"), F.col("permno")]
+    chunk = Window.partitionBy("ticker", "_chunk").orderBy(*order)
+    run = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    year = Window.partitionBy("ticker", "_chunk", "year").orderBy(*order)
+    year_run = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    year_whole = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    factor = F.coalesce(F.lit(1.0) + r, F.lit(1.0))
+    marked = F.coalesce(r, _nan())
+    q = F.product(factor).over(run)
+    scanned = (located
+               .withColumn("_pos", F.row_number().over(chunk) - 1)
+               .withColumn("_size", F.count(F.lit(1)).over(whole))
+               .withColumn("_qn", F.when(r.isNotNull(), q))
+               .withColumn("_chunk_growth", F.product(factor).over(whole))
+               .withColumn("_chunk_max_nn", F.max("_qn").over(whole))
+               .withColumn("_chunk_min_nn", F.min("_qn").over(whole))
+               .withColumn("_first_price", F.first("price").over(whole))
+               .withColumn("_edge", F.collect_list(
+                   F.when((F.col("_pos") < halo) | (F.col("_pos") >= F.col("_size") - halo),
+                          F.struct(F.col("_pos").alias("p"), marked.alias("v")))).over(whole))
+               .withColumn("_qy", F.product(factor).over(year_run))
+               .withColumn("_year_chunk_growth", F.product(factor).over(year_whole))
+               .withColumn("_year_chunk_max", F.max("_qy").over(year_whole))
+               .withColumn("_year_chunk_min", F.min("_qy").over(year_whole))
+               .withColumn("_year_pos", F.row_number().over(year)))
+
+    edge = F.transform(F.array_sort("_edge"), lambda e: e["v"])
+    width = F.least(F.col("_size"), F.lit(halo))
+    chunks = scanned.where(F.col("_pos") == 0).select(
+        "ticker", "_chunk", "_chunk_growth", "_chunk_max_nn", "_chunk_min_nn", "_first_price",
+        F.slice(edge, 1, width).alias("_head"),
+        F.slice(edge, F.greatest(F.size(edge) - width + 1, F.lit(1)), width).alias("_tail"))
+    hist = Window.partitionBy("ticker").orderBy("_chunk")
+    before = hist.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.flatten(F.collect_list("_tail").over(hist.rowsBetween(-halo, -1)))
+    carries = (chunks
+               .withColumn("_p", F.coalesce(F.product("_chunk_growth").over(before), F.lit(1.0)))
+               .withColumn("_chunk_peak", _carry(F.col("_p"), F.col("_chunk_max_nn"), F.col("_chunk_min_nn")))
+               .select("ticker", "_chunk", "_p", "_head",
+                       F.max("_chunk_peak").over(before).alias("_peak_before"),
+                       F.first("_first_price").over(hist.rowsBetween(Window.unboundedPreceding, 0)).alias("_series_first"),
+                       F.slice(earlier, F.greatest(F.size(earlier) - F.lit(halo) + 1, F.lit(1)), halo).alias("_halo")))
+
+    years = scanned.where(F.col("_year_pos") == 1).select(
+        "ticker", "year", "_chunk", "_year_chunk_growth", "_year_chunk_max", "_year_chunk_min")
+    yhist = Window.partitionBy("ticker", "year").orderBy("_chunk")
+    ybefore = yhist.rowsBetween(Window.unboundedPreceding, -1)
+    year_carries = (years
+                    .withColumn("_py", F.coalesce(F.product("_year_chunk_growth").over(ybefore), F.lit(1.0)))
+                    .withColumn("_year_peak", _carry(F.col("_py"), F.col("_year_chunk_max"), F.col("_year_chunk_min")))
+                    .select("ticker", "year", "_chunk", "_py", F.max("_year_peak").over(ybefore).alias("_peak_before_y")))
+    return carries, year_carries
+
+
 def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: int = PERIODS_PER_YEAR,
-                   base: float = PRICE_BASE) -> DataFrame:
-    """Add the series metrics to rows with (ticker, date, permno, year, month, price, daily_return).
+                   base: float = PRICE_BASE, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add the series metrics to rows with (ticker, date, permno, year, price, daily_return).
 
     Added columns: ``normalized_price``, ``cumulative_return_index``, ``drawdown``,
-    ``rolling_20d_volatility``, and three helpers for period roll-ups: ``_year_drawdown`` (drawdown of
-    wealth restarted each calendar year, a missing return counting as 0), ``_year_growth`` and
-    ``_month_growth`` (product of 1 + r over the period's non-null returns, multiplied in series order).
-    Rows with a null ticker belong to no series and get null metrics.
+    ``rolling_20d_volatility``, and ``_year_drawdown`` (drawdown of wealth restarted each calendar year,
+    a missing return counting as 0, for the yearly roll-up). Rows with a null ticker belong to no series
+    and get null metrics.
     """
+    if chunk_rows < window_rows:
+        raise ValueError("chunk_rows must be at least the rolling window length")
     halo = window_rows - 1
     r = F.col("daily_return")
     named = rows.where(F.col("ticker").isNotNull())
     unnamed = rows.where(F.col("ticker").isNull())
+    order = [F.col("date"), F.col("permno")]
 
-    # Level 1: running values within each ticker-day, in permno order.
-    day = Window.partitionBy("ticker", "date").orderBy("permno")
-    day_run = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = named.join(_chunks(named, chunk_rows), ["ticker", "date"], "inner")
+    carries, year_carries = _chunk_carries(located.where(F.col("_multi")), halo)
+
+    # Windows within each chunk; ``_multi`` is constant per ticker, so it splits nothing.
+    chunk = Window.partitionBy("ticker", "_chunk", "_multi").orderBy(*order)
+    run = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    year = Window.partitionBy("ticker", "_chunk", "_multi", "year").orderBy(*order)
+    year_run = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     factor = F.coalesce(F.lit(1.0) + r, F.lit(1.0))
-    marked = F.coalesce(r, _nan())  # NaN marks a missing return inside arrays (parsed returns are never NaN)
-    local = (named
-             .withColumn("_q", F.product(factor).over(day_run))
+    local = (located
+             .withColumn("_pos", F.row_number().over(chunk) - 1)
+             .withColumn("_q", F.product(factor).over(run))
              .withColumn("_qn", F.when(r.isNotNull(), F.col("_q")))
-             .withColumn("_qmax_nn", F.max("_qn").over(day_run))
-             .withColumn("_qmin_nn", F.min("_qn").over(day_run))
-             .withColumn("_qmax", F.max("_q").over(day_run))
-             .withColumn("_qmin", F.min("_q").over(day_run))
-             .withColumn("_prev", F.collect_list(marked).over(day.rowsBetween(-halo, -1)))
-             .withColumn("_mark", marked))
-
-    # One summary row per ticker-day. The rows are already clustered and sorted by (ticker, date).
-    tail = F.slice(F.concat("_prev", F.array("_mark")),
-                   F.greatest(F.size("_prev") + 2 - F.lit(halo), F.lit(1)), halo)
-    days = (local.groupBy("ticker", "date")
-            .agg(F.max_by("_q", "permno").alias("_day_growth"),
-                 F.max("_qmax_nn").alias("_day_max_nn"), F.min("_qmin_nn").alias("_day_min_nn"),
-                 F.max("_qmax").alias("_day_max"), F.min("_qmin").alias("_day_min"),
-                 F.min_by("price", "permno").alias("_day_first_price"),
-                 F.max_by(tail, "permno").alias("_day_tail"),
-                 F.first("year").alias("year"), F.first("month").alias("month")))
-
-    # Level 2: exclusive prefixes across days.
-    hist = Window.partitionBy("ticker").orderBy("date")
-    before = hist.rowsBetween(Window.unboundedPreceding, -1)
-    yr = Window.partitionBy("ticker", "year").orderBy("date")
-    yr_before = yr.rowsBetween(Window.unboundedPreceding, -1)
-    yr_all = yr.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    mo_all = Window.partitionBy("ticker", "month").orderBy("date").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    halo_values = F.flatten(F.collect_list("_day_tail").over(hist.rowsBetween(-halo, -1)))
-    carries = (days
-               .withColumn("_p", F.coalesce(F.product("_day_growth").over(before), F.lit(1.0)))
-               .withColumn("_day_peak", _carry(F.col("_p"), F.col("_day_max_nn"), F.col("_day_min_nn")))
-               .withColumn("_peak_before", F.max("_day_peak").over(before))
-               .withColumn("_first_price",
-                           F.first("_day_first_price").over(hist.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_halo", F.slice(halo_values, F.greatest(F.size(halo_values) + 1 - F.lit(halo),
-                                                                    F.lit(1)), halo))
-               .withColumn("_py", F.coalesce(F.product("_day_growth").over(yr_before), F.lit(1.0)))
-               .withColumn("_day_peak_y", _carry(F.col("_py"), F.col("_day_max"), F.col("_day_min")))
-               .withColumn("_peak_before_y", F.max("_day_peak_y").over(yr_before))
-               .withColumn("_year_growth", F.product("_day_growth").over(yr_all))
-               .withColumn("_month_growth", F.product("_day_growth").over(mo_all))
-               .select("ticker", "date", "_p", "_peak_before", "_first_price", "_halo", "_py",
-                       "_peak_before_y", "_year_growth", "_month_growth"))
-
-    joined = local.join(carries, ["ticker", "date"], "inner")
-
-    index = F.when(r.isNotNull(), F.col("_p") * F.col("_q"))
-    peak = F.greatest(F.col("_peak_before"), _carry(F.col("_p"), F.col("_qmax_nn"), F.col("_qmin_nn")))
-    wealth_y = F.col("_py") * F.col("_q")
-    peak_y = F.greatest(F.col("_peak_before_y"), _carry(F.col("_py"), F.col("_qmax"), F.col("_qmin")))
-    first_price = F.col("_first_price")
-
-    need = F.lit(halo) - F.size("_prev")
-    window_values = F.concat(
-        F.slice("_halo", F.greatest(F.size("_halo") - need + 1, F.lit(1)), need), F.col("_prev"),
-        F.array("_mark"))
+             .withColumn("_qmax_nn", F.max("_qn").over(run))
+             .withColumn("_qmin_nn", F.min("_qn").over(run))
+             .withColumn("_own_first", F.first("price").over(chunk.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_sd20", F.stddev_pop(F.coalesce(r, _nan())).over(chunk.rowsBetween(-halo, Window.currentRow)))
+             .withColumn("_qy", F.product(factor).over(year_run))
+             .withColumn("_qymax", F.max("_qy").over(year_run))
+             .withColumn("_qymin", F.min("_qy").over(year_run)))
+
+    # Single-chunk tickers have no carry rows: they start from a product of 1 and no earlier peak.
+    joined = (local.join(carries, ["ticker", "_chunk"], "left")
+              .join(year_carries, ["ticker", "year", "_chunk"], "left"))
+    p = F.coalesce(F.col("_p"), F.lit(1.0))
+    py = F.coalesce(F.col("_py"), F.lit(1.0))
+    index = F.when(r.isNotNull(), p * F.col("_q"))
+    peak = F.greatest(F.col("_peak_before"), _carry(p, F.col("_qmax_nn"), F.col("_qmin_nn")))
+    wealth_y = py * F.col("_qy")
+    peak_y = F.greatest(F.col("_peak_before_y"), _carry(py, F.col("_qymax"), F.col("_qymin")))
+    first_price = F.when(F.col("_multi"), F.col("_series_first")).otherwise(F.col("_own_first"))
+
+    # The first rows of a later chunk take the rest of their 20-row window from the returns before it.
+    pos = F.col("_pos")
     n = float(window_rows)
-    mean = F.aggregate(window_values, F.lit(0.0), lambda acc, x: acc + x) / F.lit(n)
-    variance = F.aggregate(window_values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / F.lit(n)
-    complete = (F.size(window_values) == window_rows) & ~F.exists(window_values, lambda x: F.isnan(x))
+    need = F.lit(halo) - pos
+    head_values = F.concat(F.slice("_halo", F.greatest(F.size("_halo") - need + 1, F.lit(1)), need),
+                           F.slice("_head", 1, pos + 1))
+    mean = F.aggregate(head_values, F.lit(0.0), lambda acc, x: acc + x) / F.lit(n)
+    variance = F.aggregate(head_values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / F.lit(n)
+    head_sd = F.when((F.size(head_values) == window_rows) & ~F.isnan(mean), F.sqrt(variance))
+    # From the chunk's 20th row on, the whole frame lies in the chunk; a missing return (NaN marker) makes
+    # the result NaN, read as undefined.
+    inner_sd = F.when(pos >= halo, F.nanvl(F.col("_sd20"), F.lit(None).cast("double")))
+    sd = F.when(F.col("_multi") & (F.col("_chunk") > 0) & (pos < halo), head_sd).otherwise(inner_sd)
 
     enriched = (joined
                 .withColumn("normalized_price",
@@ -126,14 +178,9 @@ def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: in
                 .withColumn("cumulative_return_index", index)
                 .withColumn("drawdown", F.when(index.isNotNull() & peak.isNotNull() & (peak != 0),
                                                index / peak - F.lit(1.0)))
-                .withColumn("rolling_20d_volatility",
-                            F.when(complete, F.sqrt(variance) * F.lit(math.sqrt(periods))))
-                .withColumn("_year_drawdown", F.when(peak_y != 0, wealth_y / peak_y - F.lit(1.0)))
-                .withColumn("_year_growth", F.col("_year_growth"))
-                .withColumn("_month_growth", F.col("_month_growth")))
-
-    added = ["normalized_price", "cumulative_return_index", "drawdown", "rolling_20d_volatility",
-             "_year_drawdown", "_year_growth", "_month_growth"]
-    out_cols = rows.columns + added
+                .withColumn("rolling_20d_volatility", sd * F.lit(math.sqrt(periods)))
+                .withColumn("_year_drawdown", F.when(peak_y != 0, wealth_y / peak_y - F.lit(1.0))))
+
+    added = ["normalized_price", "cumulative_return_index", "drawdown", "rolling_20d_volatility", "_year_drawdown"]
     nulls = unnamed.select(*rows.columns, *[F.lit(None).cast("double").alias(c) for c in added])
-    return enriched.select(*out_cols).unionByName(nulls)
+    return enriched.select(*rows.columns, *added).unionByName(nulls)

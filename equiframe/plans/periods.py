@@ -1,8 +1,8 @@
 """Period roll-ups of the daily series: the yearly market summary and monthly returns.
 
 Both are partial aggregations over the enriched daily rows, so a heavily shared symbol is combined
-on the map side before its group is shuffled. Compounded returns come from the series scan, where
-they were multiplied in series order, so repeated runs give identical values.
+on the map side before its group is shuffled. Compounded returns are products of (1 + r), which stay
+exact for a total loss (r = -1) where a sum of logarithms would not.
 """
 
 from __future__ import annotations
@@ -34,6 +34,11 @@ def _last_present(c: str):
     return F.max_by(c, F.when(F.col(c).isNotNull(), _order()))
 
 
+def _compounded(r):
+    """Product of (1 + r) over the non-null returns, minus 1; 0 when there is none (never via log/exp)."""
+    return F.coalesce(F.product(F.lit(1.0) + r), F.lit(1.0)) - F.lit(1.0)
+
+
 def _exact_mean(c: str):
     """Mean of the quoted values, summed exactly as decimals (order-independent), as a double.
 
@@ -52,7 +57,7 @@ def yearly_summary(enriched: DataFrame, labels: DataFrame, periods: int = 252) -
                     F.count(F.lit(1)).alias("trading_days"),
                     _first_present("price").alias("start_price"),
                     _last_present("price").alias("end_price"),
-                    (F.max("_year_growth") - F.lit(1.0)).alias("cumulative_return"),
+                    _compounded(r).alias("cumulative_return"),
                     F.avg(r).alias("average_daily_return"),
                     F.stddev_pop(r).alias("daily_return_volatility"),
                     (F.sum(F.when(r > 0, 1).otherwise(0)) / F.count(F.lit(1))).alias("positive_return_ratio"),
@@ -73,7 +78,7 @@ def monthly_returns(enriched: DataFrame) -> DataFrame:
         .agg(_first_present("company_name").alias("company_name"),
              F.max("year").alias("year"),
              month_label(F.min("date")).alias("month_name"),
-             (F.max("_month_growth") - F.lit(1.0)).alias("monthly_return"),
+             _compounded(F.col("daily_return")).alias("monthly_return"),
              _exact_mean("price").alias("avg_price")),
         schemas.MONTHLY_RETURNS)
 
