@@ -113,9 +113,10 @@ def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: in
     """Add the series metrics to rows with (ticker, date, permno, year, price, daily_return).
 
     Added columns: ``normalized_price``, ``cumulative_return_index``, ``drawdown``,
-    ``rolling_20d_volatility``, and ``_year_drawdown`` (drawdown of wealth restarted each calendar year,
-    a missing return counting as 0, for the yearly roll-up). Rows with a null ticker belong to no series
-    and get null metrics.
+    ``rolling_20d_volatility``, and two helpers for the yearly roll-up: ``_year_wealth`` (product of
+    1 + r over the year's returns so far, a missing return counting as 0, multiplied in series order)
+    and ``_year_drawdown`` (that wealth against its running peak). Rows with a null ticker belong to no
+    series and get null metrics.
     """
     if chunk_rows < window_rows:
         raise ValueError("chunk_rows must be at least the rolling window length")
@@ -179,8 +180,10 @@ def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: in
                 .withColumn("drawdown", F.when(index.isNotNull() & peak.isNotNull() & (peak != 0),
                                                index / peak - F.lit(1.0)))
                 .withColumn("rolling_20d_volatility", sd * F.lit(math.sqrt(periods)))
-                .withColumn("_year_drawdown", F.when(peak_y != 0, wealth_y / peak_y - F.lit(1.0))))
+                .withColumn("_year_drawdown", F.when(peak_y != 0, wealth_y / peak_y - F.lit(1.0)))
+                .withColumn("_year_wealth", wealth_y))
 
-    added = ["normalized_price", "cumulative_return_index", "drawdown", "rolling_20d_volatility", "_year_drawdown"]
+    added = ["normalized_price", "cumulative_return_index", "drawdown", "rolling_20d_volatility", "_year_drawdown",
+             "_year_wealth"]
     nulls = unnamed.select(*rows.columns, *[F.lit(None).cast("double").alias(c) for c in added])
     return enriched.select(*rows.columns, *added).unionByName(nulls)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiframe import schemas
+from equiframe.config import cut_lineage
 from equiframe.operators.rank import dense_rank_desc
 from equiframe.plans.daily import daily_table, enrich_daily
 from equiframe.plans.fundamentals import FUNDAMENTALS_SQL, clean_fundamentals
@@ -22,33 +21,64 @@ def company_year_panel(summary: DataFrame, fundamentals: DataFrame) -> DataFrame
     """
     filings = (fundamentals.withColumnRenamed("company_name", "company_name_fundamentals")
                .withColumnRenamed("company_short", "company_short_fundamentals"))
-    panel = (summary.join(filings, ["ticker", "year"], "left")
-             .withColumn("return_vs_roa_gap", F.col("cumulative_return") - F.col("roa")))
+    joined = (summary.join(filings, ["ticker", "year"], "left")
+              .withColumn("return_vs_roa_gap", F.col("cumulative_return") - F.col("roa")))
+    # The ranks read the joined rows several times; a stored copy guarantees every read sees the same
+    # values (float aggregates may differ in the last bit between evaluations) and computes them once.
+    panel = cut_lineage(joined)
     panel = dense_rank_desc(panel, ["year"], "cumulative_return", "return_rank")
     panel = dense_rank_desc(panel, ["year"], "roa", "roa_rank")
     return schemas.conform(panel, schemas.COMPANY_YEAR)
 
 
-@dataclass(frozen=True)
 class Bundle:
-    """The four analytical tables of one build, plus the enriched daily rows and yearly summary."""
+    """The four analytical tables of one build, plus the enriched daily rows and the yearly summary.
+
+    Tables are planned on first use, so a job pays only for what it reads. The yearly summary is stored
+    once in the shared checkpoint folder: the panel, selections and spans all read it.
+    """
+
+    def __init__(self, raw: RawTables | None = None, enriched: DataFrame | None = None, *,
+                 daily: DataFrame | None = None, monthly: DataFrame | None = None,
+                 fundamentals: DataFrame | None = None, summary: DataFrame | None = None,
+                 panel: DataFrame | None = None):
+        self._raw = raw
+        self._frames = {"enriched": enriched, "daily": daily, "monthly": monthly, "fundamentals": fundamentals,
+                        "summary": summary, "panel": panel}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if self._frames[name] is None:
+            self._frames[name] = build()
+        return self._frames[name]
+
+    @property
+    def enriched(self) -> DataFrame:
+        return self._get("enriched", lambda: enrich_daily(self._raw.quote_feed))
+
+    @property
+    def daily(self) -> DataFrame:
+        return self._get("daily", lambda: daily_table(self.enriched))
+
+    @property
+    def monthly(self) -> DataFrame:
+        return self._get("monthly", lambda: monthly_returns(self.enriched))
+
+    @property
+    def fundamentals(self) -> DataFrame:
+        return self._get("fundamentals", lambda: clean_fundamentals(self._raw.annual_filings, self._raw.ticker_labels))
+
+    @property
+    def summary(self) -> DataFrame:
+        return self._get("summary", lambda: cut_lineage(yearly_summary(self.enriched, self._raw.ticker_labels)))
 
-    enriched: DataFrame
-    daily: DataFrame
-    monthly: DataFrame
-    fundamentals: DataFrame
-    summary: DataFrame
-    panel: DataFrame
+    @property
+    def panel(self) -> DataFrame:
+        return self._get("panel", lambda: company_year_panel(self.summary, self.fundamentals))
 
 
 def build_bundle(raw: RawTables, enriched: DataFrame | None = None) -> Bundle:
     """Lazy plans of all four tables sharing one enriched daily frame."""
-    enriched = enriched if enriched is not None else enrich_daily(raw.quote_feed)
-    fundamentals = clean_fundamentals(raw.annual_filings, raw.ticker_labels)
-    summary = yearly_summary(enriched, raw.ticker_labels)
-    return Bundle(enriched=enriched, daily=daily_table(enriched), monthly=monthly_returns(enriched),
-                  fundamentals=fundamentals, summary=summary,
-                  panel=company_year_panel(summary, fundamentals))
+    return Bundle(raw, enriched)
 
 
 def build_company_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:

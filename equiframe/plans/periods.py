@@ -2,7 +2,9 @@
 
 Both are partial aggregations over the enriched daily rows, so a heavily shared symbol is combined
 on the map side before its group is shuffled. Compounded returns are products of (1 + r), which stay
-exact for a total loss (r = -1) where a sum of logarithms would not.
+exact for a total loss (r = -1) where a sum of logarithms would not; the yearly one is read from the
+series scan's year-restarting wealth on the year's last row, so it is multiplied in series order and
+identical on every run (ranks compare it for equality).
 """
 
 from __future__ import annotations
@@ -57,7 +59,7 @@ def yearly_summary(enriched: DataFrame, labels: DataFrame, periods: int = 252) -
                     F.count(F.lit(1)).alias("trading_days"),
                     _first_present("price").alias("start_price"),
                     _last_present("price").alias("end_price"),
-                    _compounded(r).alias("cumulative_return"),
+                    (_last_present("_year_wealth") - F.lit(1.0)).alias("cumulative_return"),
                     F.avg(r).alias("average_daily_return"),
                     F.stddev_pop(r).alias("daily_return_volatility"),
                     (F.sum(F.when(r > 0, 1).otherwise(0)) / F.count(F.lit(1))).alias("positive_return_ratio"),
