@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from equiframe import schemas
 from equiframe.functions.calendar import month_start
-from equiframe.functions.text import compact_text
+from equiframe.functions.text import compact_text, percent_text
 from equiframe.operators.histogram import equal_width_bins
 from equiframe.operators.rank import top_rows
 from equiframe.plans.daily import DAILY_SERIES_SQL, build_daily_series
@@ -21,6 +21,7 @@ from equiframe.plans.periods import MONTHLY_RETURNS_SQL
 from equiframe.sources.raw import read_raw, read_table
 
 DEFAULT_SNAPSHOT_YEAR = 2024
+PRICE_VIEW = "Price Trend"
 
 
 def labelled(df: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,6 +49,20 @@ def monthly_trend(monthly: DataFrame, labels: DataFrame, year: int = DEFAULT_SNA
     return rows.select("ticker", month_start("month").alias("month_start"), "monthly_return")
 
 
+def trend_series(daily: DataFrame, labels: DataFrame, view_mode: str = PRICE_VIEW, year: int | None = None) -> DataFrame:
+    """Daily trend line of the labelled tickers: rebased price in price view, else the return index."""
+    value = F.col("normalized_price") if view_mode == PRICE_VIEW else F.col("cumulative_return_index")
+    return labelled(_year(daily, year), labels).select("ticker", "date", "permno", value.alias("value"))
+
+
+def labelled_scorecard(panel: DataFrame, labels: DataFrame) -> DataFrame:
+    """Company-year scorecard of the labelled tickers as percent text, by year and then best return first."""
+    return (labelled(panel, labels)
+            .orderBy("year", F.col("cumulative_return").desc_nulls_last(), "ticker")
+            .select("year", "ticker", *[percent_text(c).alias(c) for c in
+                                        ("cumulative_return", "annualized_volatility", "max_drawdown", "roa")]))
+
+
 def return_vs_fundamentals(panel: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled(panel, labels).select("ticker", "year", "gvkey", "fiscal_date", "cumulative_return", "roa",
                                           "net_profit_margin", "sales", "total_assets", "leverage_ratio")
@@ -133,6 +148,15 @@ def monthly_trend_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_
     return monthly_trend(bundle.monthly, labels, year)
 
 
+def trend_series_job(spark: SparkSession, source_dir: str, view_mode: str = PRICE_VIEW) -> DataFrame:
+    return trend_series(build_daily_series(spark, source_dir), read_table(spark, source_dir, "ticker_labels"), view_mode)
+
+
+def labelled_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    bundle, labels = _bundle(spark, source_dir)
+    return labelled_scorecard(bundle.panel, labels)
+
+
 def return_vs_fundamentals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     bundle, labels = _bundle(spark, source_dir)
     return return_vs_fundamentals(bundle.panel, labels)
@@ -201,6 +225,24 @@ SELECT ticker, CAST(month || '-01' AS DATE) AS month_start, monthly_return FROM
 WHERE year = {DEFAULT_SNAPSHOT_YEAR} AND {_LABELLED}
 """
 
+TREND_SERIES_SQL = f"""
+WITH d AS ({DAILY_SERIES_SQL})
+SELECT ticker, date, permno, normalized_price AS value FROM d WHERE {_LABELLED}
+"""
+
+
+def _pct(c: str) -> str:
+    return f"CASE WHEN {c} IS NOT NULL THEN printf('%.1f', {c} * 100) || '%' END AS {c}"
+
+
+LABELLED_SCORECARD_SQL = f"""
+WITH p AS ({COMPANY_YEAR_SQL})
+SELECT year, ticker, {_pct('cumulative_return')}, {_pct('annualized_volatility')}, {_pct('max_drawdown')},
+       {_pct('roa')}
+FROM p WHERE {_LABELLED}
+ORDER BY year, p.cumulative_return DESC NULLS LAST, ticker
+"""
+
 RETURN_VS_FUNDAMENTALS_SQL = f"""
 WITH p AS ({COMPANY_YEAR_SQL})
 SELECT ticker, year, gvkey, fiscal_date, cumulative_return, roa, net_profit_margin, sales, total_assets,
