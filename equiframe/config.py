@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(16 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(16 * 1024 * 1024),
+    # Window-heavy stages are CPU-bound: smaller coalesced partitions keep every core busy.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(8 * 1024 * 1024),
 }
 
 

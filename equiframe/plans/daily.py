@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiframe import schemas
+from equiframe.config import cut_lineage
 from equiframe.functions.calendar import month_key
 from equiframe.functions.numbers import DECIMAL_PATTERN, parse_decimal
 from equiframe.operators.series import series_metrics
@@ -32,9 +33,18 @@ def parse_quotes(current: DataFrame) -> DataFrame:
     )
 
 
+def current_rows(feed: DataFrame) -> DataFrame:
+    """Parsed current security-days, stored once in the shared checkpoint folder.
+
+    Every later step (ticker-day counts, the chunked scan, rows without a ticker) starts from these rows;
+    the stored copy is read by all of them instead of repeating the version selection per branch.
+    """
+    return cut_lineage(parse_quotes(current_quotes(feed.drop("vol"))))
+
+
 def enrich_daily(feed: DataFrame) -> DataFrame:
     """Daily rows with series metrics plus the helper columns used by the period roll-ups."""
-    return series_metrics(parse_quotes(current_quotes(feed)))
+    return series_metrics(current_rows(feed))
 
 
 def daily_table(enriched: DataFrame) -> DataFrame:
@@ -42,6 +52,12 @@ def daily_table(enriched: DataFrame) -> DataFrame:
     return schemas.conform(enriched, schemas.DAILY_STOCK)
 
 
+def daily_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily table's row set without the series metrics: enough for counts, keys, universes and
+    distributions of parsed prices and returns, at a fraction of the cost."""
+    return current_rows(read_table(spark, source_dir, "quote_feed"))
+
+
 def build_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw quote feed -> enriched daily table (one row per current security-day)."""
     return daily_table(enrich_daily(read_table(spark, source_dir, "quote_feed")))

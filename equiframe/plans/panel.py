@@ -34,8 +34,9 @@ def company_year_panel(summary: DataFrame, fundamentals: DataFrame) -> DataFrame
 class Bundle:
     """The four analytical tables of one build, plus the enriched daily rows and the yearly summary.
 
-    Tables are planned on first use, so a job pays only for what it reads. The yearly summary is stored
-    once in the shared checkpoint folder: the panel, selections and spans all read it.
+    Tables are planned on first use, so a job pays only for what it reads. The parsed current rows and
+    the yearly summary are stored once in the shared checkpoint folder, so the panel, selections and spans
+    read them instead of repeating the version selection and the roll-up.
     """
 
     def __init__(self, raw: RawTables | None = None, enriched: DataFrame | None = None, *,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from equiframe.functions.calendar import utc_date
 from equiframe.functions.numbers import DECIMAL_PATTERN, is_decimal
-from equiframe.plans.daily import CURRENT_QUOTES_SQL, DAILY_SERIES_SQL, build_daily_series, current_quotes
+from equiframe.plans.daily import CURRENT_QUOTES_SQL, DAILY_SERIES_SQL, current_quotes, daily_rows
 from equiframe.plans.fundamentals import (CURRENT_FILINGS_SQL, FUNDAMENTALS_SQL, STANDARD_FLAGS, build_fundamentals,
                                           current_filings)
 from equiframe.sources.raw import read_table
@@ -80,7 +80,7 @@ def lateness_profile(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_ticker_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return duplicate_ticker_dates(build_daily_series(spark, source_dir))
+    return duplicate_ticker_dates(daily_rows(spark, source_dir))
 
 
 def duplicate_filing_years_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def duplicate_filing_years_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def unmatched_filings_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return unmatched_filings(build_fundamentals(spark, source_dir), build_daily_series(spark, source_dir))
+    return unmatched_filings(build_fundamentals(spark, source_dir), daily_rows(spark, source_dir))
 
 
 def quote_lateness_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def distinct_tickers(daily: DataFrame) -> DataFrame:
 
 
 def distinct_tickers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_tickers(build_daily_series(spark, source_dir))
+    return distinct_tickers(daily_rows(spark, source_dir))
 
 
 def approx_ticker_count_by_year(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -120,11 +120,11 @@ def approx_daily_return_quantiles(daily: DataFrame, accuracy: int = 10000) -> Da
 
 
 def approx_ticker_count_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_ticker_count_by_year(build_daily_series(spark, source_dir))
+    return approx_ticker_count_by_year(daily_rows(spark, source_dir))
 
 
 def approx_daily_return_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_daily_return_quantiles(build_daily_series(spark, source_dir))
+    return approx_daily_return_quantiles(daily_rows(spark, source_dir))
 
 
 # ---- reference SQL (DuckDB, raw tables registered as views by name) ------------------------------
