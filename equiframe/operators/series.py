@@ -60,6 +60,8 @@ def _chunk_carries(located: DataFrame, halo: int) -> tuple[DataFrame, DataFrame]
     year = Window.partitionBy("ticker", "_chunk", "year").orderBy(*order)
     year_run = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     year_whole = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    month = Window.partitionBy("ticker", "_chunk", "month").orderBy(*order)
+    month_whole = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     factor = F.coalesce(F.lit(1.0) + r, F.lit(1.0))
     marked = F.coalesce(r, _nan())
     q = F.product(factor).over(run)
@@ -78,7 +80,12 @@ def _chunk_carries(located: DataFrame, halo: int) -> tuple[DataFrame, DataFrame]
                .withColumn("_year_chunk_growth", F.product(factor).over(year_whole))
                .withColumn("_year_chunk_max", F.max("_qy").over(year_whole))
                .withColumn("_year_chunk_min", F.min("_qy").over(year_whole))
-               .withColumn("_year_pos", F.row_number().over(year)))
+               .withColumn("_year_chunk_n", F.count(r).over(year_whole))
+               .withColumn("_year_chunk_mean", F.avg(r).over(year_whole))
+               .withColumn("_year_chunk_var", F.var_pop(r).over(year_whole))
+               .withColumn("_year_pos", F.row_number().over(year))
+               .withColumn("_month_chunk_growth", F.product(factor).over(month_whole))
+               .withColumn("_month_pos", F.row_number().over(month)))
 
     edge = F.transform(F.array_sort("_edge"), lambda e: e["v"])
     width = F.least(F.col("_size"), F.lit(halo))
@@ -98,14 +105,32 @@ def _chunk_carries(located: DataFrame, halo: int) -> tuple[DataFrame, DataFrame]
                        F.slice(earlier, F.greatest(F.size(earlier) - F.lit(halo) + 1, F.lit(1)), halo).alias("_halo")))
 
     years = scanned.where(F.col("_year_pos") == 1).select(
-        "ticker", "year", "_chunk", "_year_chunk_growth", "_year_chunk_max", "_year_chunk_min")
+        "ticker", "year", "_chunk", "_year_chunk_growth", "_year_chunk_max", "_year_chunk_min",
+        "_year_chunk_n", "_year_chunk_mean", "_year_chunk_var")
     yhist = Window.partitionBy("ticker", "year").orderBy("_chunk")
     ybefore = yhist.rowsBetween(Window.unboundedPreceding, -1)
+    yall = yhist.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Per-chunk count, mean and variance of the year's returns combine exactly (pairwise-update formula),
+    # summed in chunk order so the result does not depend on how partial results meet.
+    n_i, mean_i = F.col("_year_chunk_n"), F.col("_year_chunk_mean")
+    year_n = F.sum(n_i).over(yall)
+    year_mean = F.sum(F.when(n_i > 0, n_i * mean_i)).over(yall) / year_n
     year_carries = (years
                     .withColumn("_py", F.coalesce(F.product("_year_chunk_growth").over(ybefore), F.lit(1.0)))
                     .withColumn("_year_peak", _carry(F.col("_py"), F.col("_year_chunk_max"), F.col("_year_chunk_min")))
-                    .select("ticker", "year", "_chunk", "_py", F.max("_year_peak").over(ybefore).alias("_peak_before_y")))
-    return carries, year_carries
+                    .withColumn("_ymean", F.when(year_n > 0, year_mean))
+                    .withColumn("_ym2", F.sum(F.when(n_i > 0, n_i * F.col("_year_chunk_var")
+                                                     + n_i * (mean_i - F.col("_ymean")) * (mean_i - F.col("_ymean"))))
+                                .over(yall))
+                    .select("ticker", "year", "_chunk", "_py", F.max("_year_peak").over(ybefore).alias("_peak_before_y"),
+                            F.col("_ymean").alias("_carried_year_mean"),
+                            F.when(year_n > 0, F.sqrt(F.col("_ym2") / year_n)).alias("_carried_year_sd")))
+    months = scanned.where(F.col("_month_pos") == 1).select("ticker", "month", "_chunk", "_month_chunk_growth")
+    month_carries = months.select(
+        "ticker", "month", "_chunk",
+        F.product("_month_chunk_growth").over(Window.partitionBy("ticker", "month").orderBy("_chunk").rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)).alias("_carried_month_growth"))
+    return carries, year_carries, month_carries
 
 
 def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: int = PERIODS_PER_YEAR,
@@ -113,10 +138,12 @@ def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: in
     """Add the series metrics to rows with (ticker, date, permno, year, price, daily_return).
 
     Added columns: ``normalized_price``, ``cumulative_return_index``, ``drawdown``,
-    ``rolling_20d_volatility``, and two helpers for the yearly roll-up: ``_year_wealth`` (product of
-    1 + r over the year's returns so far, a missing return counting as 0, multiplied in series order)
-    and ``_year_drawdown`` (that wealth against its running peak). Rows with a null ticker belong to no
-    series and get null metrics.
+    ``rolling_20d_volatility``, and helpers for the period roll-ups: ``_year_wealth`` (product of 1 + r
+    over the year's returns so far, a missing return counting as 0, multiplied in series order),
+    ``_year_drawdown`` (that wealth against its running peak), ``_year_mean`` and ``_year_sd`` (mean and
+    population standard deviation of the ticker-year's returns) and ``_month_growth`` (product of 1 + r
+    over the ticker-month). All are computed in series order, so repeated runs give identical bits.
+    Rows with a null ticker belong to no series and get null metrics.
     """
     if chunk_rows < window_rows:
         raise ValueError("chunk_rows must be at least the rolling window length")
@@ -127,13 +154,16 @@ def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: in
     order = [F.col("date"), F.col("permno")]
 
     located = named.join(_chunks(named, chunk_rows), ["ticker", "date"], "inner")
-    carries, year_carries = _chunk_carries(located.where(F.col("_multi")), halo)
+    carries, year_carries, month_carries = _chunk_carries(located.where(F.col("_multi")), halo)
 
     # Windows within each chunk; ``_multi`` is constant per ticker, so it splits nothing.
     chunk = Window.partitionBy("ticker", "_chunk", "_multi").orderBy(*order)
     run = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     year = Window.partitionBy("ticker", "_chunk", "_multi", "year").orderBy(*order)
     year_run = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    year_whole = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    month_whole = Window.partitionBy("ticker", "_chunk", "_multi", "month").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     factor = F.coalesce(F.lit(1.0) + r, F.lit(1.0))
     local = (located
              .withColumn("_pos", F.row_number().over(chunk) - 1)
@@ -145,11 +175,15 @@ def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: in
              .withColumn("_sd20", F.stddev_pop(F.coalesce(r, _nan())).over(chunk.rowsBetween(-halo, Window.currentRow)))
              .withColumn("_qy", F.product(factor).over(year_run))
              .withColumn("_qymax", F.max("_qy").over(year_run))
-             .withColumn("_qymin", F.min("_qy").over(year_run)))
+             .withColumn("_qymin", F.min("_qy").over(year_run))
+             .withColumn("_local_year_mean", F.avg(r).over(year_whole))
+             .withColumn("_local_year_sd", F.stddev_pop(r).over(year_whole))
+             .withColumn("_local_month_growth", F.product(factor).over(month_whole)))
 
     # Single-chunk tickers have no carry rows: they start from a product of 1 and no earlier peak.
     joined = (local.join(carries, ["ticker", "_chunk"], "left")
-              .join(year_carries, ["ticker", "year", "_chunk"], "left"))
+              .join(year_carries, ["ticker", "year", "_chunk"], "left")
+              .join(month_carries, ["ticker", "month", "_chunk"], "left"))
     p = F.coalesce(F.col("_p"), F.lit(1.0))
     py = F.coalesce(F.col("_py"), F.lit(1.0))
     index = F.when(r.isNotNull(), p * F.col("_q"))
@@ -181,9 +215,15 @@ def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: in
                                                index / peak - F.lit(1.0)))
                 .withColumn("rolling_20d_volatility", sd * F.lit(math.sqrt(periods)))
                 .withColumn("_year_drawdown", F.when(peak_y != 0, wealth_y / peak_y - F.lit(1.0)))
-                .withColumn("_year_wealth", wealth_y))
+                .withColumn("_year_wealth", wealth_y)
+                .withColumn("_year_mean", F.when(F.col("_multi"), F.col("_carried_year_mean"))
+                            .otherwise(F.col("_local_year_mean")))
+                .withColumn("_year_sd", F.when(F.col("_multi"), F.col("_carried_year_sd"))
+                            .otherwise(F.col("_local_year_sd")))
+                .withColumn("_month_growth", F.when(F.col("_multi"), F.col("_carried_month_growth"))
+                            .otherwise(F.col("_local_month_growth"))))
 
     added = ["normalized_price", "cumulative_return_index", "drawdown", "rolling_20d_volatility", "_year_drawdown",
-             "_year_wealth"]
+             "_year_wealth", "_year_mean", "_year_sd", "_month_growth"]
     nulls = unnamed.select(*rows.columns, *[F.lit(None).cast("double").alias(c) for c in added])
     return enriched.select(*rows.columns, *added).unionByName(nulls)

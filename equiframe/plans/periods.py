@@ -2,9 +2,9 @@
 
 Both are partial aggregations over the enriched daily rows, so a heavily shared symbol is combined
 on the map side before its group is shuffled. Compounded returns are products of (1 + r), which stay
-exact for a total loss (r = -1) where a sum of logarithms would not; the yearly one is read from the
-series scan's year-restarting wealth on the year's last row, so it is multiplied in series order and
-identical on every run (ranks compare it for equality).
+exact for a total loss (r = -1) where a sum of logarithms would not. Order-sensitive floating values
+(compounded returns, mean and volatility of returns) are read from the series scan, which computes them
+in series order, so every run publishes identical bits and ranks can compare returns for equality.
 """
 
 from __future__ import annotations
@@ -36,11 +36,6 @@ def _last_present(c: str):
     return F.max_by(c, F.when(F.col(c).isNotNull(), _order()))
 
 
-def _compounded(r):
-    """Product of (1 + r) over the non-null returns, minus 1; 0 when there is none (never via log/exp)."""
-    return F.coalesce(F.product(F.lit(1.0) + r), F.lit(1.0)) - F.lit(1.0)
-
-
 def _exact_mean(c: str):
     """Mean of the quoted values, summed exactly as decimals (order-independent), as a double.
 
@@ -60,8 +55,8 @@ def yearly_summary(enriched: DataFrame, labels: DataFrame, periods: int = 252) -
                     _first_present("price").alias("start_price"),
                     _last_present("price").alias("end_price"),
                     (_last_present("_year_wealth") - F.lit(1.0)).alias("cumulative_return"),
-                    F.avg(r).alias("average_daily_return"),
-                    F.stddev_pop(r).alias("daily_return_volatility"),
+                    F.max("_year_mean").alias("average_daily_return"),
+                    F.max("_year_sd").alias("daily_return_volatility"),
                     (F.sum(F.when(r > 0, 1).otherwise(0)) / F.count(F.lit(1))).alias("positive_return_ratio"),
                     F.max(r).alias("best_day_return"),
                     F.min(r).alias("worst_day_return"),
@@ -80,7 +75,7 @@ def monthly_returns(enriched: DataFrame) -> DataFrame:
         .agg(_first_present("company_name").alias("company_name"),
              F.max("year").alias("year"),
              month_label(F.min("date")).alias("month_name"),
-             _compounded(F.col("daily_return")).alias("monthly_return"),
+             (F.max("_month_growth") - F.lit(1.0)).alias("monthly_return"),
              _exact_mean("price").alias("avg_price")),
         schemas.MONTHLY_RETURNS)
 
