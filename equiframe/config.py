@@ -40,7 +40,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Stored tables, stream checkpoints and lineage cuts go below it, never to a machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables and checkpoints")
     return path.rstrip("/")
