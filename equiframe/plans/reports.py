@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiframe import schemas
 from equiframe.functions.calendar import month_start
 from equiframe.functions.text import compact_text, percent_text
 from equiframe.operators.histogram import equal_width_bins
