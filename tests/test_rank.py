@@ -10,11 +10,13 @@ def test_dense_rank_matches_pandas_with_ties_and_nulls(spark):
     rows = [(rng.choice([2020, 2021, 2022]), i, rng.choice([None, *[round(rng.uniform(-1, 1), 2) for _ in range(40)]]))
             for i in range(400)]
     df = spark.createDataFrame(rows, "year int, id int, v double")
-    got = dense_rank_desc(df, ["year"], "v", "rank", buckets=5).toPandas().sort_values("id").reset_index(drop=True)
     pdf = pd.DataFrame(rows, columns=["year", "id", "v"]).sort_values("id").reset_index(drop=True)
     want = pdf.groupby("year")["v"].rank(method="dense", ascending=False)
-    assert got["rank"].isna().equals(want.isna())
-    assert (got["rank"].dropna().astype(int) == want.dropna().astype(int)).all()
+    for limit in (None, 10, 10_000):  # bucketed plan, bucketed after the size check, window after the check
+        got = (dense_rank_desc(df, ["year"], "v", "rank", buckets=5, window_limit=limit)
+               .toPandas().sort_values("id").reset_index(drop=True))
+        assert got["rank"].isna().equals(want.isna())
+        assert (got["rank"].dropna().astype(int) == want.dropna().astype(int)).all()
 
 
 def test_top_rows_keeps_ties(spark):
