@@ -67,9 +67,15 @@ def return_vs_fundamentals(panel: DataFrame, labels: DataFrame) -> DataFrame:
                                           "net_profit_margin", "sales", "total_assets", "leverage_ratio")
 
 
+def _within_year(date_col: str, year: int):
+    """The calendar year as a date range, which reaches the Parquet scan (a year() test does not)."""
+    return ((F.col(date_col) >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+            & (F.col(date_col) < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))))
+
+
 def fundamentals_snapshot(fundamentals: DataFrame, labels: DataFrame,
                           year: int = DEFAULT_SNAPSHOT_YEAR) -> DataFrame:
-    rows = labelled(fundamentals.where(F.col("year") == F.lit(year)), labels)
+    rows = labelled(fundamentals.where(_within_year("fiscal_date", year)), labels)
     return rows.select("ticker", "gvkey", "fiscal_date", "sales", "net_income", "roa")
 
 
