@@ -12,9 +12,6 @@ from equiframe.plans.fundamentals import (CURRENT_FILINGS_SQL, FUNDAMENTALS_SQL,
                                           current_filings)
 from equiframe.sources.raw import read_table
 
-ISSUES = ["ticker_missing", "price_unreadable", "return_unreadable"]
-
-
 def quote_issues(current: DataFrame) -> DataFrame:
     """One row per current feed row and problem; the daily table keeps these rows with null values."""
     checks = F.array(

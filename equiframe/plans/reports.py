@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equiframe import schemas
 from equiframe.functions.calendar import month_start
 from equiframe.functions.text import compact_text, percent_text
 from equiframe.operators.histogram import equal_width_bins
@@ -112,7 +113,7 @@ def table_row_counts(bundle: Bundle) -> DataFrame:
     counts = [bundle.daily.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("daily_stock").alias("table_name"), "row_count"),
               bundle.fundamentals.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("fundamentals").alias("table_name"), "row_count"),
               bundle.panel.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("company_year").alias("table_name"), "row_count")]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    return schemas.conform(counts[0].unionByName(counts[1]).unionByName(counts[2]), schemas.ROW_COUNTS)
 
 
 # ---- leaders -------------------------------------------------------------------------------------

@@ -122,7 +122,7 @@ class TableSet:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return schemas.conform(out, schemas.ROW_COUNTS)
 
 
 def bucket_of(cols: Sequence, buckets: int):
