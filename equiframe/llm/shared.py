@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +34,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keep_rows(docs: DataFrame, text: str, judge: Callable[[], Callable[[list[str]], list[bool]]]) -> DataFrame:
+    """Rows of ``docs`` whose text is accepted, with all their columns and without a shuffle.
+
+    ``judge()`` is called once per task and returns a function from texts (missing ones as empty) to verdicts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accepts = judge()
+        for batch in batches:
+            texts = [t or "" for t in batch.column(text).to_pylist()]
+            yield batch.filter(pa.array(accepts(texts), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
