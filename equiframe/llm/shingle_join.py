@@ -4,9 +4,11 @@ Every text becomes a set of hashed shingles. Equal sets are one node from then o
 frequent, and two sets with similarity 0.8 share one of the first fifth of each (the prefix), so only sets that meet in a
 prefix shingle are looked at:
 
-1. Every set that meets others is compared with one of them. That joins whole families of copies with few comparisons.
+1. Every set that meets others is paired with one of them. That joins whole families of copies with few comparisons.
 2. Sets that still meet across families are points of their shingle counts per hash group. An R-tree over these points finds
-   the pairs whose summed coordinate minima, an upper bound of the overlap, allow the similarity; those are compared.
+   the pairs whose summed coordinate minima, an upper bound of the overlap, allow the similarity.
+
+Pairs of both kinds whose summed minima are too small are dropped before any set is moved; the others are compared.
 
 All comparisons use the whole sets, and no link between different texts is lost.
 """
@@ -22,40 +24,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiframe.llm.components import connected_components
+from equiframe.llm.rolling import RollingHash, mix
 from equiframe.llm.shared import read_table, stored
 
 WORDS = 5                   # words per shingle
-GROUPS = 32                 # hash groups of the count vectors
+GROUPS = 64                 # hash groups of the count vectors
 CHUNK_BYTES = 2_000_000     # text hashed at once
-SLOTS = 1 << 20             # table of frequent shingles
+SLOTS = 1 << 22             # table of frequent shingles
 WANTED_SLOTS = 1 << 21      # table of the sets that are needed again
 LEAF = 24                   # points in a leaf of the tree
 
-_draw = np.random.Generator(np.random.PCG64(20240501))
-_BYTE = _draw.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACE = _draw.integers(0, 1 << 63, WORDS + 1, np.uint64) * np.uint64(2) + np.uint64(1)
-_STEP = 0x9E3779B97F4A7C15
+_PLACE = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, WORDS + 1, np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(29))
-
-
 class Hasher:
     """Shingle sets of texts as sorted arrays of 64-bit hashes, many texts at a time."""
 
     def __init__(self) -> None:
-        self.powers = self.inverse = np.ones(1, np.uint64)
-
-    def _grow(self, size: int) -> None:
-        if len(self.powers) < size:
-            for name, base in (("powers", _STEP), ("inverse", pow(_STEP, -1, 1 << 64))):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
+        self.rolling = RollingHash()
 
     def sets(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The shingle set of each text, in order."""
@@ -72,24 +60,23 @@ class Hasher:
         if not texts:
             return
         data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-        self._grow(len(data) + 1)
+        self.rolling.read(data)
         gap = _SPACE[data]
         begin = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
         end = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * self.powers[:len(data)])])
-        words = _mix((sums[end] - sums[begin]) * self.inverse[begin])
+        words = self.rolling.of(begin, end)
         starts = np.cumsum([1] + [len(t) + 1 for t in texts])
         first = np.searchsorted(begin, starts)
         count = max(len(words) - WORDS + 1, 0)
         shingles = np.zeros(count, np.uint64)
         for k in range(WORDS):
             shingles += words[k:k + count] * _PLACE[k]
-        shingles = _mix(shingles)
+        shingles = mix(shingles)
         for a, b in zip(first[:-1], first[1:]):
             if b - a >= WORDS:
                 yield np.unique(shingles[a:b - WORDS + 1])
             elif b > a:     # fewer words: the whole sequence is one shingle
-                yield _mix(np.array([(words[a:b] * _PLACE[:b - a]).sum() + _PLACE[WORDS] * np.uint64(b - a)], np.uint64))
+                yield mix(np.array([(words[a:b] * _PLACE[:b - a]).sum() + _PLACE[WORDS] * np.uint64(b - a)], np.uint64))
             else:
                 yield np.zeros(0, np.uint64)
 
@@ -99,17 +86,22 @@ def _identity(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _counts(shingles: np.ndarray) -> bytes:
+    """A set's count vector: how many shingles fall into each hash group."""
+    return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<i4").tobytes()
+
+
 def shingle_sets(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key``, ``n_shingles`` and the identity ``node`` of each document's set (missing for an empty one)."""
+    """``key``, ``n_shingles``, identity ``node`` (missing for an empty set) and count vector of each document's set."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
         for batch in batches:
-            rows = [(len(s), _identity(s) if len(s) else None) for s in hasher.sets(list(batch["text"]))]
-            yield pd.DataFrame({"key": batch["key"], "n_shingles": [n for n, _ in rows],
-                                "node": pd.array([node for _, node in rows], "Int64")})
+            rows = [(len(s), _identity(s) if len(s) else None, _counts(s)) for s in hasher.sets(list(batch["text"]))]
+            sizes, nodes, counts = zip(*rows) if rows else ((), (), ())
+            yield pd.DataFrame({"key": batch["key"], "n_shingles": sizes, "node": pd.array(nodes, "Int64"), "counts": counts})
 
     return _texts(docs, text, key).mapInPandas(
-        run, f"key {docs.schema[key].dataType.simpleString()}, n_shingles long, node long").withColumnRenamed("key", key)
+        run, f"key {docs.schema[key].dataType.simpleString()}, n_shingles long, node long, counts binary").withColumnRenamed("key", key)
 
 
 def _texts(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -122,12 +114,12 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     Each task counts all its shingles and reports the slots far above its average. Any values give a valid order.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, counts = Hasher(), np.zeros(SLOTS, np.int64)
+        hasher, counts = Hasher(), np.zeros(SLOTS, np.int32)
         for batch in batches:
             for shingles in hasher.sets(list(batch["text"])):
-                np.add.at(counts, (shingles >> np.uint64(44)).astype(np.int64), 1)
+                np.add.at(counts, (shingles >> np.uint64(42)).astype(np.int64), 1)
         mean = counts.mean()
-        slots = np.flatnonzero(counts > 8 + mean + 8 * mean ** 0.5)
+        slots = np.flatnonzero(counts > 2 + mean + 6 * mean ** 0.5)
         if len(slots):
             yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
@@ -151,7 +143,7 @@ def _prefix_rows(texts: DataFrame, levels: np.ndarray) -> DataFrame:
                     continue
                 seen.add(node)
                 length = len(s) - -(-4 * len(s) // 5) + 1
-                order = np.lexsort((s, level[(s >> np.uint64(44)).astype(np.int64)]))
+                order = np.lexsort((s, level[(s >> np.uint64(42)).astype(np.int64)]))
                 parts.append(s[order[:length]])
                 nodes.append(node)
                 sizes.append(len(s))
@@ -164,29 +156,47 @@ def _prefix_rows(texts: DataFrame, levels: np.ndarray) -> DataFrame:
 
 
 def _meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of the shingles that several sets of a partition share, with the smallest of these sets as ``pivot``."""
+    """Rows of the shingles that several sets of similar size share, with the smallest of these sets as ``pivot``.
+
+    Sets are taken in order of size. Where the next one is more than a quarter larger, no link can cross.
+    """
     batches = list(batches)
     if not batches:
         return
     rows = pd.concat(batches, ignore_index=True)
     shingle, node, size = (rows[c].to_numpy() for c in ("shingle", "node", "size"))
-    order = np.lexsort((node, shingle))
-    shingle, node, size = shingle[order], node[order], size[order]
+    order = np.lexsort((node, size, shingle))
+    shingle, node, size = shingle[order], node[order], size[order].astype(np.int64)
     new = np.ones(len(shingle), bool)
     new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
     shingle, node, size = shingle[new], node[new], size[new]
-    first = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
+    begins = np.ones(len(shingle), bool)
+    begins[1:] = (shingle[1:] != shingle[:-1]) | (5 * size[:-1] < 4 * size[1:])
+    first = np.flatnonzero(begins)
     count = np.diff(np.r_[first, len(shingle)])
     keep = np.repeat(count > 1, count)
-    yield pd.DataFrame({"shingle": shingle[keep], "node": node[keep], "size": size[keep],
-                        "pivot": np.repeat(node[first], count)[keep]})
+    yield pd.DataFrame({"shingle": shingle[keep], "node": node[keep], "pivot": np.repeat(node[first], count)[keep]})
+
+
+def _bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs whose count vectors allow a similarity of 0.8."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch[c]), "<i4").reshape(len(batch), GROUPS) for c in ("left", "right"))
+        yield batch.loc[9 * np.minimum(x, y).sum(1) >= 4 * (x.sum(1) + y.sum(1)), ["a", "b"]]
 
 
-def _wanted_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node``, count vector and whole set of the given nodes (and of few others), computed again from the texts."""
-    slots = nodes.select(F.pmod("node", F.lit(WANTED_SLOTS)).cast("int").alias("slot")).distinct()
+def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Pairs (a, b) with a column of each of their nodes as ``left`` and ``right``."""
+    left = nodes.select(F.col("node").alias("a"), F.col(column).alias("left"))
+    right = nodes.select(F.col("node").alias("b"), F.col(column).alias("right"))
+    return pairs.join(right, "b").join(left, "a")
+
+
+def _sets_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``node`` and whole set of the nodes in ``pairs`` (and of few others), computed again from the texts."""
+    slot = F.explode(F.array(*[F.pmod(c, F.lit(WANTED_SLOTS)).cast("int") for c in ("a", "b")]))
     wanted = np.zeros(WANTED_SLOTS, bool)
-    wanted[slots.toPandas()["slot"].to_numpy(np.int64)] = True      # at most WANTED_SLOTS rows
+    wanted[pairs.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True   # one row per slot
     shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,12 +206,11 @@ def _wanted_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
             for s in hasher.sets(list(batch["text"])):
                 if len(s) and need[(node := _identity(s)) % WANTED_SLOTS] and node not in seen:
                     seen.add(node)
-                    counts = np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype("<i4")
-                    rows.append((node, counts.tobytes(), s.tobytes()))
+                    rows.append((node, s.tobytes()))
             if rows:
-                yield pd.DataFrame(rows, columns=["node", "counts", "shingles"])
+                yield pd.DataFrame(rows, columns=["node", "shingles"])
 
-    found = texts.select("text").mapInPandas(run, "node long, counts binary, shingles binary")
+    found = texts.select("text").mapInPandas(run, "node long, shingles binary")
     return stored(found.dropDuplicates(["node"]), "shingle-sets")
 
 
@@ -216,11 +225,13 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[linked, ["a", "b"]]
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The given pairs (a, b) that are linked."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(right, "b").join(left, "a").mapInPandas(_compare, "a long, b long")
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The given pairs (a, b) that are linked: first by their count vectors, then by their whole sets."""
+    likely = stored(_with_both(pairs, nodes, "counts").mapInPandas(_bounded, "a long, b long"), "near-pairs")
+    if likely.isEmpty():
+        return likely
+    sets = _sets_of(texts, likely)
+    return stored(_with_both(likely, sets, "shingles").mapInPandas(_compare, "a long, b long"), "near-links")
 
 
 class CountTree:
@@ -272,7 +283,7 @@ def _tree_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return
     rows = pd.concat(batches, ignore_index=True)
     found: set[tuple[int, int]] = set()
-    for _, meeting in rows.groupby("shingle", sort=False):
+    for _, meeting in rows.groupby(["shingle", "pivot"], sort=False):
         points = np.frombuffer(b"".join(meeting["counts"]), "<i4").reshape(len(meeting), GROUPS)
         nodes = meeting["node"].to_numpy()
         found.update((int(min(nodes[i], nodes[j])), int(max(nodes[i], nodes[j])))
@@ -291,21 +302,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     texts = _texts(docs, text, key)
     members = stored(shingle_sets(docs, text, key).withColumnRenamed(key, "key"), "shingle-members")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = stored(members.where("node is not null").dropDuplicates(["node"]).select("node", "counts"), "shingle-nodes")
     prefixes = _prefix_rows(texts, _frequent(texts)).repartition(partitions, "shingle")
-    met = stored(prefixes.mapInPandas(_meetings, "shingle long, node long, size int, pivot long"), "shingle-meetings")
-    sets = _wanted_sets(texts, met)
-
+    met = stored(prefixes.mapInPandas(_meetings, "shingle long, node long, pivot long"), "shingle-meetings")
     stars = met.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_linked(stars, sets), "near-links")
+    links = _linked(stars, nodes, texts)
     families = stored(connected_components(links), "near-families")
 
-    family = F.coalesce("component", "node")
-    placed = met.join(families, "node", "left").select("shingle", "node", family.alias("family"))
-    mixed = placed.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
-    points = placed.join(mixed.select("shingle"), "shingle", "left_semi").join(sets.select("node", "counts"), "node")
-    across = points.repartition(partitions, "shingle").mapInPandas(_tree_pairs, "a long, b long").distinct()
-    more = stored(_linked(across, sets), "near-links")
-    whole = connected_components(links.unionByName(more))
+    placed = (met.join(families, "node", "left")
+              .select("shingle", "pivot", "node", F.coalesce("component", "node").alias("family")))
+    mixed = placed.groupBy("shingle", "pivot").agg(F.min("family").alias("low"), F.max("family").alias("high"))
+    points = (placed.join(mixed.where("low < high").select("shingle", "pivot"), ["shingle", "pivot"], "left_semi")
+              .join(nodes, "node"))
+    across = points.repartition(partitions, "shingle", "pivot").mapInPandas(_tree_pairs, "a long, b long").distinct()
+    whole = connected_components(links.unionByName(_linked(across, nodes, texts)))
 
     # Equal sets are one node; its component's smallest key comes from one row per node.
     smallest = members.where("node is not null").groupBy("node").agg(F.min("key").alias("least"))
