@@ -69,3 +69,19 @@ def components(texts):
                         x, y = sorted((root(a), root(b)))
                         parent[y] = x
     return {k: (len(sets[k]), root(k)) for k in texts}
+
+
+def without_repeats(texts, length=100):
+    """Per document (in order of the list): bytes removed, runs removed and the bytes that are left."""
+    seen, out = set(), []
+    for text in texts:
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        for i in range(len(data) - length + 1):
+            string = data[i:i + length]
+            if string in seen:
+                gone[i:i + length] = b"\1" * length
+            seen.add(string)
+        runs = len([r for r in bytes(gone).split(b"\0") if r])
+        out.append((sum(gone), runs, bytes(b for b, g in zip(data, gone) if not g)))
+    return out
