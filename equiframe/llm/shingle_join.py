@@ -29,6 +29,7 @@ from equiframe.llm.shared import read_table, stored
 
 WORDS = 5                   # words per shingle
 GROUPS = 64                 # hash groups of the count vectors
+LARGE, FINE = 1024, 1024    # sets of this size or more have count vectors of so many groups
 CHUNK_BYTES = 2_000_000     # text hashed at once
 SLOTS = 1 << 22             # table of frequent shingles
 WANTED_SLOTS = 1 << 21      # table of the sets that are needed again
@@ -87,8 +88,20 @@ def _identity(shingles: np.ndarray) -> int:
 
 
 def _counts(shingles: np.ndarray) -> bytes:
-    """A set's count vector: how many shingles fall into each hash group."""
-    return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<i4").tobytes()
+    """A set's count vector: how many shingles fall into each hash group (of which large sets have more)."""
+    groups = FINE if len(shingles) >= LARGE else GROUPS
+    width = np.uint64(65 - groups.bit_length())
+    return np.bincount((shingles >> width).astype(np.int64), minlength=groups).astype("<i4").tobytes()
+
+
+def _points(counts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count vectors over ``GROUPS`` groups, those of large sets over ``FINE`` groups, and each one's row there (or -1)."""
+    vectors = [np.frombuffer(c, "<i4") for c in counts]
+    large = [v for v in vectors if len(v) == FINE]
+    coarse = np.array([v if len(v) == GROUPS else v.reshape(GROUPS, -1).sum(1) for v in vectors], np.int64)
+    is_large = np.array([len(v) == FINE for v in vectors], bool)
+    return (coarse.reshape(len(vectors), GROUPS), np.array(large, np.int64).reshape(len(large), FINE),
+            np.where(is_large, np.cumsum(is_large) - 1, -1))
 
 
 def shingle_sets(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -117,9 +130,9 @@ def _frequent(texts: DataFrame) -> np.ndarray:
         hasher, counts = Hasher(), np.zeros(SLOTS, np.int32)
         for batch in batches:
             for shingles in hasher.sets(list(batch["text"])):
-                np.add.at(counts, (shingles >> np.uint64(42)).astype(np.int64), 1)
+                counts[(shingles >> np.uint64(42)).astype(np.int64)] += 1
         mean = counts.mean()
-        slots = np.flatnonzero(counts > 2 + mean + 6 * mean ** 0.5)
+        slots = np.flatnonzero(counts > 1 + mean + 3 * mean ** 0.5)
         if len(slots):
             yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
@@ -181,8 +194,12 @@ def _meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The pairs whose count vectors allow a similarity of 0.8."""
     for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch[c]), "<i4").reshape(len(batch), GROUPS) for c in ("left", "right"))
-        yield batch.loc[9 * np.minimum(x, y).sum(1) >= 4 * (x.sum(1) + y.sum(1)), ["a", "b"]]
+        (x, fine_x, at_x), (y, fine_y, at_y) = _points(batch["left"]), _points(batch["right"])
+        needed = 4 * (x.sum(1) + y.sum(1))
+        fits = 9 * np.minimum(x, y).sum(1) >= needed
+        both = np.flatnonzero(fits & (at_x >= 0) & (at_y >= 0))
+        fits[both] = 9 * np.minimum(fine_x[at_x[both]], fine_y[at_y[both]]).sum(1) >= needed[both]
+        yield batch.loc[fits, ["a", "b"]]
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -284,10 +301,12 @@ def _tree_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = pd.concat(batches, ignore_index=True)
     found: set[tuple[int, int]] = set()
     for _, meeting in rows.groupby(["shingle", "pivot"], sort=False):
-        points = np.frombuffer(b"".join(meeting["counts"]), "<i4").reshape(len(meeting), GROUPS)
+        points, fine, at = _points(meeting["counts"])
         nodes = meeting["node"].to_numpy()
-        found.update((int(min(nodes[i], nodes[j])), int(max(nodes[i], nodes[j])))
-                     for i, j in close_pairs(points, meeting["family"].to_numpy()))
+        for i, j in close_pairs(points, meeting["family"].to_numpy()):
+            if at[i] < 0 or at[j] < 0 or (9 * np.minimum(fine[at[i]], fine[at[j]]).sum()
+                                          >= 4 * (points[i].sum() + points[j].sum())):
+                found.add((int(min(nodes[i], nodes[j])), int(max(nodes[i], nodes[j]))))
     if found:
         yield pd.DataFrame(sorted(found), columns=["a", "b"])
 
@@ -326,6 +345,19 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
             .select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id")))
 
 
+def one_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each component: that with the smallest key, and one row of it.
+
+    Documents without words are all kept, as are rows without a key.
+    """
+    dropped = stored(near_duplicates(docs, text, key).where(F.col(key) != F.col("component_id")).select(key).distinct(),
+                     "near-dropped")
+    repeated = stored(docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key), "near-repeated")
+    kept = docs.join(dropped, key, "left_anti")
+    return (kept.join(repeated, key, "left_anti")
+            .unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key, text])))
+
+
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of shingles and component of every document."""
     return near_duplicates(read_table(spark, source_dir, "documents"))
