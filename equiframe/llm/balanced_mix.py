@@ -140,6 +140,16 @@ def mix(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_i
                          (F.col("whole") + F.round("rate").cast("long")).alias("copies"))
 
 
+def take(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_id") -> DataFrame:
+    """The documents that the mix takes, with all their columns and how often each is taken (``copies``).
+
+    Rows with one key are taken as often as the first of them.
+    """
+    copies = (mix(docs, size, source, key).groupBy(F.col(key).alias("_taken")).agg(F.max("copies").alias("copies"))
+              .where("copies > 0"))
+    return docs.drop("copies").join(stored(copies, "mix-copies"), F.col(key).eqNullSafe(F.col("_taken"))).drop("_taken")
+
+
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mix of all documents by words: each document's size, its source's size and target, and the words taken."""
     docs = read_table(spark, source_dir, "documents")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiframe.llm.shared import read_table, stored
+from equiframe.llm.shared import keep_rows, read_table, stored
 
 LEARN_DOCUMENTS = 20_000    # labelled documents that the model learns from at most
 LEARN_TERMS = 50_000        # scored terms at most
@@ -237,6 +237,17 @@ def score_documents(docs: DataFrame, model: Model, text: str = "text", key: str
             .withColumnRenamed("key", key))
 
 
+def without_toxic(docs: DataFrame, model: Model, text: str = "text", most: float = 0.5) -> DataFrame:
+    """The documents that score below ``most``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge():
+        found = shared.value
+        return lambda texts: [found.probability(*_best(found, body)) < most for body in texts]
+
+    return keep_rows(docs, text, judge)
+
+
 def held_out(key: Column) -> Column:
     """A fifth of all documents, by the CRC of their key, which the model never learns from."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 5 == 0, F.lit(False))
