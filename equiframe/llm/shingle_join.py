@@ -4,7 +4,7 @@ Every text becomes a set of hashed shingles. Equal sets are one node from then o
 frequent, and two sets with similarity 0.8 share one of the first fifth of each (the prefix), so only sets that meet in a
 prefix shingle are looked at:
 
-1. Every set that meets others is paired with one of them. That joins whole families of copies with few comparisons.
+1. Every set that meets others is paired with a few of them. That joins whole families of copies with few comparisons.
 2. Sets that still meet across families are points of their shingle counts per hash group. An R-tree over these points finds
    the pairs whose summed coordinate minima, an upper bound of the overlap, allow the similarity.
 
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiframe.llm.components import connected_components
@@ -34,6 +34,7 @@ CHUNK_BYTES = 2_000_000     # text hashed at once
 SLOTS = 1 << 22             # table of frequent shingles
 WANTED_SLOTS = 1 << 21      # table of the sets that are needed again
 LEAF = 24                   # points in a leaf of the tree
+PARTNERS = 8                # sets that each set is paired with before the search by tree
 
 _PLACE = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, WORDS + 1, np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
@@ -77,7 +78,7 @@ class Hasher:
             if b - a >= WORDS:
                 yield np.unique(shingles[a:b - WORDS + 1])
             elif b > a:     # fewer words: the whole sequence is one shingle
-                yield mix(np.array([(words[a:b] * _PLACE[:b - a]).sum() + _PLACE[WORDS] * np.uint64(b - a)], np.uint64))
+                yield mix((words[a:b] * _PLACE[:b - a]).sum(keepdims=True) + _PLACE[WORDS:] * np.uint64(b - a))
             else:
                 yield np.zeros(0, np.uint64)
 
@@ -169,9 +170,10 @@ def _prefix_rows(texts: DataFrame, levels: np.ndarray) -> DataFrame:
 
 
 def _meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of the shingles that several sets of similar size share, with the smallest of these sets as ``pivot``.
+    """Rows of the shingles that several sets of similar size share: these sets' least node as ``pivot``, and a ``partner``.
 
-    Sets are taken in order of size. Where the next one is more than a quarter larger, no link can cross.
+    Sets are taken in order of size. Where the next one is more than a quarter larger, no link can cross. A set's partner is an
+    earlier one by hash: the same wherever the same sets meet, and ever another one in a family of slightly different copies.
     """
     batches = list(batches)
     if not batches:
@@ -188,7 +190,13 @@ def _meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     first = np.flatnonzero(begins)
     count = np.diff(np.r_[first, len(shingle)])
     keep = np.repeat(count > 1, count)
-    yield pd.DataFrame({"shingle": shingle[keep], "node": node[keep], "pivot": np.repeat(node[first], count)[keep]})
+    shingle, node, run = shingle[keep], node[keep], np.repeat(np.arange(len(count)), count)[keep]
+    order = np.lexsort((node, run))
+    shingle, node, run = shingle[order], node[order], run[order]
+    start = np.searchsorted(run, run)
+    place = np.arange(len(run)) - start
+    earlier = (mix(node.view(np.uint64)) >> np.uint64(1)).astype(np.int64) % np.maximum(place, 1)
+    yield pd.DataFrame({"shingle": shingle, "node": node, "pivot": node[start], "partner": node[start + earlier]})
 
 
 def _bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -323,8 +331,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes = stored(members.where("node is not null").dropDuplicates(["node"]).select("node", "counts"), "shingle-nodes")
     prefixes = _prefix_rows(texts, _frequent(texts)).repartition(partitions, "shingle")
-    met = stored(prefixes.mapInPandas(_meetings, "shingle long, node long, pivot long"), "shingle-meetings")
-    stars = met.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    met = stored(prefixes.mapInPandas(_meetings, "shingle long, node long, pivot long, partner long"), "shingle-meetings")
+    # Each set is paired with the few that it meets most often, so there are never many more pairs than sets.
+    often = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "partner"))
+    stars = (met.where("node <> partner").groupBy("node", "partner").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("place", often).where(F.col("place") <= PARTNERS)
+             .select(F.col("partner").alias("a"), F.col("node").alias("b")))
     links = _linked(stars, nodes, texts)
     families = stored(connected_components(links), "near-families")
 
