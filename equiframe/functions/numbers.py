@@ -29,7 +29,7 @@ def is_decimal(c: Column | str) -> Column:
 
 
 def parse_digits(c: Column | str) -> Column:
-    """Identifier made of digits (leading zeros allowed) to bigint; anything else gives null."""
+    """Identifier made of digits (leading zeros allowed) to bigint; anything else, or a larger one, gives null."""
     c = F.col(c) if isinstance(c, str) else c
-    digits = F.regexp_extract(c, r"^\s*([0-9]{1,18})\s*$", 1)
-    return F.when(digits != "", digits.cast("bigint"))
+    digits = F.regexp_extract(c, r"^\s*([0-9]+)\s*$", 1)
+    return digits.try_cast("bigint")

@@ -13,17 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Largest group a single window task may rank; beyond it the bucketed plan is used.
-WINDOW_GROUP_LIMIT = 1_000_000
-
-
 def dense_rank_desc(df: DataFrame, by: Sequence[str], value: str, name: str, buckets: int = 64,
-                    accuracy: int = 10000, window_limit: int | None = WINDOW_GROUP_LIMIT) -> DataFrame:
+                    accuracy: int = 10000) -> DataFrame:
     """Add ``name``: dense rank of ``value`` within ``by``, highest first; null where the value is null.
 
-    When ``window_limit`` is set, the largest group is measured first (one small aggregation, cheap on a
-    stored input); if it holds at most ``window_limit`` rows, a window per group ranks directly.
-    Otherwise, or with no limit, the ranks are assembled without any group-wide task:
+    The ranks are assembled without any group-wide task:
 
     1. Distinct (group, value) pairs, so repeated values cost nothing downstream.
     2. Approximate quantiles per group cut the values into ``buckets`` ordered ranges; a bucket's
@@ -33,11 +27,6 @@ def dense_rank_desc(df: DataFrame, by: Sequence[str], value: str, name: str, buc
     """
     by = list(by)
     v = F.col(value)
-    if window_limit is not None:
-        largest = df.groupBy(*by).count().agg(F.max("count").alias("m")).collect()[0]["m"] or 0
-        if largest <= window_limit:
-            ranked = F.dense_rank().over(Window.partitionBy(*by).orderBy(v.desc()))
-            return df.withColumn(name, F.when(v.isNotNull(), ranked).cast("int"))
     values = df.where(v.isNotNull()).select(*by, value).distinct()
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = values.groupBy(*by).agg(F.percentile_approx(value, fractions, accuracy).alias("_cuts"))

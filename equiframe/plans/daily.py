@@ -12,6 +12,7 @@ from equiframe.functions.numbers import DECIMAL_PATTERN, parse_decimal
 from equiframe.operators.series import series_metrics
 from equiframe.operators.versions import latest_versions
 from equiframe.sources.raw import read_table
+from equiframe.sources.store import replace_table
 
 
 def current_quotes(feed: DataFrame) -> DataFrame:
@@ -58,11 +59,16 @@ def daily_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_rows(read_table(spark, source_dir, "quote_feed"))
 
 
-def build_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw quote feed -> enriched daily table (one row per current security-day)."""
+def daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enriched daily table, computed but not stored."""
     return daily_table(enrich_daily(read_table(spark, source_dir, "quote_feed")))
 
 
+def build_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw quote feed -> enriched daily table (one row per current security-day), stored as ``daily_stock_clean``."""
+    return replace_table(spark, "daily_stock_clean", daily_series(spark, source_dir), schemas.DAILY_STOCK)
+
+
 _NUM = DECIMAL_PATTERN
 
 # Reference SQL (DuckDB, tables registered as views by name) for the current feed versions.

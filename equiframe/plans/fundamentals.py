@@ -12,6 +12,7 @@ from equiframe.functions.numbers import DECIMAL_PATTERN, parse_decimal, parse_di
 from equiframe.functions.ratios import safe_ratio
 from equiframe.operators.versions import latest_versions
 from equiframe.sources.raw import read_table
+from equiframe.sources.store import replace_table
 
 # The standard-filing screen: flag column and its accepted value, in the order failures are reported.
 STANDARD_FLAGS = [("costat", "A"), ("curcd", "USD"), ("datafmt", "STD"), ("consol", "C"), ("indfmt", "INDL")]
@@ -63,11 +64,17 @@ def clean_fundamentals(filings: DataFrame, labels: DataFrame) -> DataFrame:
     return schemas.conform(attach_short_names(ratios, labels), schemas.FUNDAMENTALS)
 
 
-def build_fundamentals(spark: SparkSession, source_dir: str) -> DataFrame:
+def current_fundamentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current standard filings with their ratios."""
     return clean_fundamentals(read_table(spark, source_dir, "annual_filings"),
                               read_table(spark, source_dir, "ticker_labels"))
 
 
+def build_fundamentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current standard filings with their ratios, stored as ``fundamentals_clean``."""
+    return replace_table(spark, "fundamentals_clean", current_fundamentals(spark, source_dir), schemas.FUNDAMENTALS)
+
+
 _NUM = DECIMAL_PATTERN
 
 

@@ -12,6 +12,7 @@ from equiframe.plans.daily import daily_table, enrich_daily
 from equiframe.plans.fundamentals import FUNDAMENTALS_SQL, clean_fundamentals
 from equiframe.plans.periods import YEARLY_SUMMARY_SQL, monthly_returns, yearly_summary
 from equiframe.sources.raw import RawTables, read_raw
+from equiframe.sources.store import replace_table
 
 
 def company_year_panel(summary: DataFrame, fundamentals: DataFrame) -> DataFrame:
@@ -83,8 +84,8 @@ def build_bundle(raw: RawTables, enriched: DataFrame | None = None) -> Bundle:
 
 
 def build_company_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw feed, filings and labels -> the 32-column company-year panel."""
-    return build_bundle(read_raw(spark, source_dir)).panel
+    """Raw feed, filings and labels -> the 32-column company-year panel, stored as ``company_year_panel``."""
+    return replace_table(spark, "company_year_panel", build_bundle(read_raw(spark, source_dir)).panel, schemas.COMPANY_YEAR)
 
 
 # Reference SQL (DuckDB) for the company-year panel.

@@ -19,6 +19,7 @@ from equiframe.functions.calendar import month_label
 from equiframe.plans.daily import DAILY_SERIES_SQL, enrich_daily
 from equiframe.plans.fundamentals import attach_short_names
 from equiframe.sources.raw import read_table
+from equiframe.sources.store import replace_table
 
 
 
@@ -41,8 +42,11 @@ def _exact_mean(c: str):
 
     A double sum depends on the order partial sums meet in; quoted prices have few decimals, so their mean
     often sits exactly on a rounding tie, and only an exact sum rounds such a mean the same way every run.
+    Values that a decimal sum cannot hold are averaged as doubles.
     """
-    return F.avg(F.col(c).cast("decimal(38,18)")).cast("double")
+    fits = F.abs(F.col(c)) < 1e15
+    exact = F.try_avg(F.when(fits, F.col(c)).cast("decimal(38,18)")).cast("double")
+    return F.when(F.sum(F.abs(F.col(c))) < 1e15, exact).otherwise(F.avg(c))
 
 
 def yearly_summary(enriched: DataFrame, labels: DataFrame, periods: int = 252) -> DataFrame:
@@ -87,7 +91,9 @@ def build_yearly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_monthly_returns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_returns(enrich_daily(read_table(spark, source_dir, "quote_feed")))
+    """Monthly returns and mean prices per ticker, stored as ``monthly_returns``."""
+    monthly = monthly_returns(enrich_daily(read_table(spark, source_dir, "quote_feed")))
+    return replace_table(spark, "monthly_returns", monthly, schemas.MONTHLY_RETURNS)
 
 
 # Reference SQL (DuckDB) for the yearly summary, over the daily reference SQL. The drawdown restarts each

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from equiframe.functions.calendar import utc_date
 from equiframe.functions.numbers import DECIMAL_PATTERN, is_decimal
 from equiframe.plans.daily import CURRENT_QUOTES_SQL, DAILY_SERIES_SQL, current_quotes, daily_rows
-from equiframe.plans.fundamentals import (CURRENT_FILINGS_SQL, FUNDAMENTALS_SQL, STANDARD_FLAGS, build_fundamentals,
+from equiframe.plans.fundamentals import (CURRENT_FILINGS_SQL, FUNDAMENTALS_SQL, STANDARD_FLAGS, current_fundamentals,
                                           current_filings)
 from equiframe.sources.raw import read_table
+from equiframe.sources.store import replace_table
 
 def quote_issues(current: DataFrame) -> DataFrame:
     """One row per current feed row and problem; the daily table keeps these rows with null values."""
@@ -25,7 +26,9 @@ def quote_issues(current: DataFrame) -> DataFrame:
 
 
 def quote_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quote_issues(current_quotes(read_table(spark, source_dir, "quote_feed")))
+    """Unusable values of current feed rows, stored as the quarantine table ``quote_quarantine``."""
+    issues = quote_issues(current_quotes(read_table(spark, source_dir, "quote_feed")))
+    return replace_table(spark, "quote_quarantine", issues, issues.schema)
 
 
 def screen_outcomes(current: DataFrame) -> DataFrame:
@@ -81,11 +84,11 @@ def duplicate_ticker_dates_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def duplicate_filing_years_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return duplicate_filing_years(build_fundamentals(spark, source_dir))
+    return duplicate_filing_years(current_fundamentals(spark, source_dir))
 
 
 def unmatched_filings_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return unmatched_filings(build_fundamentals(spark, source_dir), daily_rows(spark, source_dir))
+    return unmatched_filings(current_fundamentals(spark, source_dir), daily_rows(spark, source_dir))
 
 
 def quote_lateness_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:

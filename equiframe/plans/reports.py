@@ -14,8 +14,8 @@ from equiframe.functions.calendar import month_start
 from equiframe.functions.text import compact_text, percent_text
 from equiframe.operators.histogram import equal_width_bins
 from equiframe.operators.rank import top_rows
-from equiframe.plans.daily import DAILY_SERIES_SQL, build_daily_series, daily_rows
-from equiframe.plans.fundamentals import FUNDAMENTALS_SQL, build_fundamentals
+from equiframe.plans.daily import DAILY_SERIES_SQL, daily_rows, daily_series
+from equiframe.plans.fundamentals import FUNDAMENTALS_SQL, current_fundamentals
 from equiframe.plans.panel import COMPANY_YEAR_SQL, Bundle, build_bundle
 from equiframe.plans.periods import MONTHLY_RETURNS_SQL
 from equiframe.sources.raw import read_raw, read_table
@@ -142,11 +142,11 @@ def _bundle(spark: SparkSession, source_dir: str) -> tuple[Bundle, DataFrame]:
 
 
 def volatility_series_job(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
-    return volatility_series(build_daily_series(spark, source_dir), read_table(spark, source_dir, "ticker_labels"), year)
+    return volatility_series(daily_series(spark, source_dir), read_table(spark, source_dir, "ticker_labels"), year)
 
 
 def drawdown_series_job(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
-    return drawdown_series(build_daily_series(spark, source_dir), read_table(spark, source_dir, "ticker_labels"), year)
+    return drawdown_series(daily_series(spark, source_dir), read_table(spark, source_dir, "ticker_labels"), year)
 
 
 def monthly_trend_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_SNAPSHOT_YEAR) -> DataFrame:
@@ -155,7 +155,7 @@ def monthly_trend_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_
 
 
 def trend_series_job(spark: SparkSession, source_dir: str, view_mode: str = PRICE_VIEW) -> DataFrame:
-    return trend_series(build_daily_series(spark, source_dir), read_table(spark, source_dir, "ticker_labels"), view_mode)
+    return trend_series(daily_series(spark, source_dir), read_table(spark, source_dir, "ticker_labels"), view_mode)
 
 
 def labelled_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def return_vs_fundamentals_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def fundamentals_snapshot_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_SNAPSHOT_YEAR) -> DataFrame:
-    return fundamentals_snapshot(build_fundamentals(spark, source_dir), read_table(spark, source_dir, "ticker_labels"), year)
+    return fundamentals_snapshot(current_fundamentals(spark, source_dir), read_table(spark, source_dir, "ticker_labels"), year)
 
 
 def available_tickers_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,11 +186,11 @@ def annual_comparison_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compact_amounts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return compact_amounts(build_fundamentals(spark, source_dir))
+    return compact_amounts(current_fundamentals(spark, source_dir))
 
 
 def daily_preview_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_preview(build_daily_series(spark, source_dir))
+    return daily_preview(daily_series(spark, source_dir))
 
 
 def table_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:

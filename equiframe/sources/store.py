@@ -24,14 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equiframe import schemas
+from equiframe.config import shared_dir
 
 SET_COMMIT = schemas._fields("version string, table_name string, path string, row_count bigint, cutoff timestamp")
 BUCKET_COMMIT = schemas._fields("version string, bucket int, path string")
 
 
-def new_version(label: str | int | None = None) -> str:
-    """Sortable version name: UTC time, an optional label, and a unique suffix."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+def new_version(label: str | int | None = None, after: str | None = None) -> str:
+    """Sortable version name: UTC time, an optional label, and a unique suffix.
+
+    It sorts behind the version ``after`` even when this machine's clock is slow.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    if after:
+        last = dt.datetime.strptime(after.split("-")[0], "%Y%m%dT%H%M%S%f").replace(tzinfo=dt.timezone.utc)
+        now = max(now, last + dt.timedelta(microseconds=1))
+    stamp = now.strftime("%Y%m%dT%H%M%S%f")
     middle = f"-{label}" if label is not None else ""
     return f"{stamp}{middle}-{uuid.uuid4().hex[:8]}"
 
@@ -43,6 +51,12 @@ def _read_commits(spark: SparkSession, folder: str, schema: StructType) -> DataF
         return None
 
 
+def last_version(spark: SparkSession, folder: str, schema: StructType) -> str | None:
+    """Name of the latest commit in a folder."""
+    commits = _read_commits(spark, folder, schema)
+    return None if commits is None else commits.agg(F.max("version")).first()[0]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the folder exists and its writer marked it complete."""
     try:
@@ -67,7 +81,7 @@ class TableSet:
     def publish(self, frames: dict[str, DataFrame], cutoff: dt.datetime | None = None,
                 partition_by: dict[str, Sequence[str]] | None = None) -> DataFrame:
         """Write every table to a new version folder, then commit the set. Returns (table_name, row_count)."""
-        version = new_version()
+        version = new_version(after=last_version(self.spark, f"{self.root}/_commits", SET_COMMIT))
         rows = []
         for name, schema in self.tables.items():
             path = f"{self.root}/{name}/{version}"
@@ -125,6 +139,17 @@ class TableSet:
         return schemas.conform(out, schemas.ROW_COUNTS)
 
 
+def replace_table(spark: SparkSession, name: str, frame: DataFrame, schema: StructType,
+                  root: str | None = None) -> DataFrame:
+    """Store ``frame`` as the current version of table ``name`` and return the stored rows.
+
+    ``root`` is the folder that holds the table; by default one below the shared folder.
+    """
+    table = TableSet(spark, root or f"{shared_dir(spark)}/tables/{name}", {name: schema})
+    table.publish({name: frame})
+    return table.load()[name]
+
+
 def bucket_of(cols: Sequence, buckets: int):
     """Stable hash bucket of the given columns or expressions (nulls hash like any value)."""
     exprs = [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -172,7 +197,7 @@ class BucketedTable:
         touched = sorted(set(touched))
         if not touched:
             return
-        version = new_version(label)
+        version = new_version(label, last_version(self.spark, f"{self.root}/_commits", BUCKET_COMMIT))
         folder = f"{self.root}/data/{version}"
         data = rows.where(F.col("bucket").isin(touched))
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]

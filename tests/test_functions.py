@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from equiframe.functions import compact_text, decimal_text, month_label, month_start, parse_decimal, percent_text, utc_date
 from equiframe.functions.numbers import parse_digits
+from equiframe.plans.periods import _exact_mean
 
 
 def _one(spark, values, expr, kind="string"):
@@ -55,3 +56,15 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("t")).first()[0] == dt.date(2024, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_long_identifiers_keep_their_digits(spark):
+    texts = ["001234", "9223372036854775807", "9223372036854775808", "12a", None, ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_digits("t").alias("n")).collect()
+    assert [r["n"] for r in rows] == [1234, 9223372036854775807, None, None, None, None]
+
+
+def test_mean_of_very_large_prices(spark):
+    rows = spark.createDataFrame([("a", 1e21), ("a", 3e21), ("b", 1.005), ("b", 1.015)], "k string, p double")
+    got = {r["k"]: r["m"] for r in rows.groupBy("k").agg(_exact_mean("p").alias("m")).collect()}
+    assert got == {"a": 2e21, "b": 1.01}

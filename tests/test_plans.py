@@ -5,6 +5,7 @@ import io
 import re
 
 from equiframe.plans import daily, panel, requests
+from equiframe.sources.raw import read_raw
 
 
 def _plan(df) -> str:
@@ -15,7 +16,7 @@ def _plan(df) -> str:
 
 
 def test_daily_series_plan(spark, data_root):
-    plan = _plan(daily.build_daily_series(spark, f"{data_root}/sf0.001"))
+    plan = _plan(daily.daily_series(spark, f"{data_root}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     windows = [k for k in re.findall(r"\(\d+\) Window\n.*?Arguments: (.*?)\n", plan, re.S)]
     assert windows, "expected window operators"
@@ -29,6 +30,6 @@ def test_daily_series_plan(spark, data_root):
 
 def test_flagship_and_requests_have_no_python(spark, data_root):
     sf = f"{data_root}/sf0.001"
-    for df in (panel.build_company_year_panel(spark, sf), requests.request_trend_series_job(spark, sf)):
+    for df in (panel.build_bundle(read_raw(spark, sf)).panel, requests.request_trend_series_job(spark, sf)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan

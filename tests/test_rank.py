@@ -12,8 +12,8 @@ def test_dense_rank_matches_pandas_with_ties_and_nulls(spark):
     df = spark.createDataFrame(rows, "year int, id int, v double")
     pdf = pd.DataFrame(rows, columns=["year", "id", "v"]).sort_values("id").reset_index(drop=True)
     want = pdf.groupby("year")["v"].rank(method="dense", ascending=False)
-    for limit in (None, 10, 10_000):  # bucketed plan, bucketed after the size check, window after the check
-        got = (dense_rank_desc(df, ["year"], "v", "rank", buckets=5, window_limit=limit)
+    for buckets in (2, 5, 64):
+        got = (dense_rank_desc(df, ["year"], "v", "rank", buckets=buckets)
                .toPandas().sort_values("id").reset_index(drop=True))
         assert got["rank"].isna().equals(want.isna())
         assert (got["rank"].dropna().astype(int) == want.dropna().astype(int)).all()
