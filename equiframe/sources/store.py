@@ -93,7 +93,9 @@ class TableSet:
             count = self.spark.read.parquet(path).count()
             rows.append((version, name, path, count, cutoff))
         commit = self.spark.createDataFrame(rows, SET_COMMIT)
-        commit.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version}")
+        # Whole microseconds: a shortened cutoff would make the next refresh start over.
+        (commit.coalesce(1).write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+         .json(f"{self.root}/_commits/{version}"))
         return self.counts()
 
     def latest(self) -> list | None:
