@@ -1,37 +1,37 @@
 """Token counts by a byte-level BPE tokenizer without tokenizing every word again.
 
-A text is cut into the pieces that the tokenizer encodes one by one. The token counts of the most frequent pieces
-of the corpus are broadcast; other pieces are encoded once per worker and kept in a bounded cache. Pieces never
-leave the task that read them: the first pass sends only bounded lists of frequent pieces.
+A text is cut at single spaces between words; the tokenizer never merges across these places, so the counts of the
+words add up. The token counts of the most frequent words of the corpus are broadcast; other words are encoded once
+per task and kept in a bounded cache. Words never leave the task that read them: the first pass sends only bounded
+lists of frequent words.
 """
 
 from __future__ import annotations
 
-import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from equiframe.llm.shared import read_table
 
-# The split that byte-level BPE tokenizers apply before merging: contractions, words, numbers, symbols, spaces.
-PIECE = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+# A space with other characters than white space on both sides begins a new word. It belongs to that word.
+WORD_START = re.compile(r" (?=\S)(?<!\s )")
 
-FREQUENT_PIECES = 50_000    # pieces whose counts are broadcast
-TASK_PIECES = 200_000       # pieces that a task counts at once before it drops the rarest half
-CACHED_PIECES = 400_000     # pieces that a worker keeps besides the broadcast ones
-CHUNK_CHARS = 1_000_000     # characters cut into pieces at once
+FREQUENT_WORDS = 50_000     # words whose counts are broadcast
+TASK_WORDS = 200_000        # words that a task counts at once before it drops the rarest half
+CACHED_WORDS = 400_000      # words that a task keeps, with the broadcast ones
+KEPT_CHARS = 64             # longer words are encoded each time, so that the cache stays small
+CHUNK_CHARS = 1_000_000     # characters cut into words at once
 
 
 def _chunks(texts: Iterable[str]) -> Iterator[list[str]]:
-    """Texts in groups of about ``CHUNK_CHARS`` characters, so that few pieces are in memory at once."""
+    """Texts in groups of about ``CHUNK_CHARS`` characters, so that few words are in memory at once."""
     group, chars = [], 0
     for text in texts:
         group.append(text)
@@ -43,59 +43,56 @@ def _chunks(texts: Iterable[str]) -> Iterator[list[str]]:
         yield group
 
 
-class PieceCounter:
-    """Counts tokens of texts from known piece lengths; encodes pieces that it meets for the first time."""
+class WordCounter:
+    """Counts tokens of texts from known word lengths; encodes words that it meets for the first time."""
 
-    def __init__(self, definition: str, known: dict[str, int]) -> None:
+    def __init__(self, definition: str, frequent: dict[str, int]) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known = known
-        self.cache: dict[str, int] = {}
-        specials = [t["content"] for t in json.loads(definition)["added_tokens"] if t["content"]]
-        self.specials = regex.compile("|".join(regex.escape(s) for s in specials)) if specials else None
-        self.find = regex.compile(PIECE).findall
-
-    def pieces(self, text: str) -> tuple[list[str], int]:
-        """The pieces of a text, and how many special tokens stand between them."""
-        if self.specials is None or not self.specials.search(text):
-            return self.find(text), 0
-        parts = self.specials.split(text)
-        return [piece for part in parts for piece in self.find(part)], len(parts) - 1
+        self.frequent = frequent
+        self.cache = dict(frequent)
+
+    def encoded(self, texts: list[str]) -> list[int]:
+        """Number of tokens of each text by the tokenizer itself."""
+        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def counts(self, texts: list[str]) -> list[int]:
         """Number of tokens of each text."""
-        cut = [self.pieces(text) for text in texts]
-        known, cache = self.known, self.cache
-        new = list({p for pieces, _ in cut for p in pieces if p not in known and p not in cache})
-        if len(cache) + len(new) > CACHED_PIECES:
-            cache.clear()
-            new = list({p for pieces, _ in cut for p in pieces if p not in known})
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            cache[piece] = len(encoded.ids)
-        return [sum(known[p] if p in known else cache[p] for p in pieces) + special for pieces, special in cut]
-
-
-def frequent_pieces(docs: DataFrame, text: str, definition: str, limit: int = FREQUENT_PIECES) -> list[str]:
-    """The most frequent pieces over all texts (counts of rare ones are lower bounds).
-
-    Each task counts all its pieces and sends at most ``limit`` of them.
+        cut = [WORD_START.split(text) for text in texts]
+        first = self.encoded([words.pop(0) for words in cut])   # the only word without a space before it
+        met = set().union(*cut)
+        new = list(met - self.cache.keys())
+        if len(self.cache) + len(new) > CACHED_WORDS:
+            self.cache = dict(self.frequent)
+            new = list(met - self.cache.keys())
+        self.cache.update(zip(new, self.encoded([" " + word for word in new])))
+        totals = [n + sum(map(self.cache.__getitem__, words)) for n, words in zip(first, cut)]
+        for word in new:
+            if len(word) > KEPT_CHARS:
+                del self.cache[word]
+        return totals
+
+
+def frequent_words(docs: DataFrame, text: str, limit: int = FREQUENT_WORDS) -> list[str]:
+    """The most frequent words that follow a space, over all texts (counts of rare ones are lower bounds).
+
+    Each task counts all its words and sends at most ``limit`` of them.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PieceCounter(definition, {})
         seen: Counter[str] = Counter()
         for batch in batches:
             for group in _chunks(batch["text"]):
                 for text in group:
-                    seen.update(counter.pieces(text)[0])
-                if len(seen) > TASK_PIECES:
-                    seen = Counter(dict(seen.most_common(TASK_PIECES // 2)))
-        top = seen.most_common(limit)
+                    seen.update(WORD_START.split(text)[1:])
+                if len(seen) > TASK_WORDS:
+                    seen = Counter(dict(seen.most_common(TASK_WORDS // 2)))
+        top = [(word, n) for word, n in seen.most_common(limit) if len(word) <= KEPT_CHARS]
         if top:
-            yield pd.DataFrame({"piece": [p for p, _ in top], "n": [n for _, n in top]})
+            yield pd.DataFrame(top, columns=["word", "n"])
 
     counted = (docs.select(F.coalesce(text, F.lit("")).alias("text"))
-               .mapInPandas(count, "piece string, n long")
-               .groupBy("piece").agg(F.sum("n").alias("n")))
-    return [row["piece"] for row in counted.orderBy(F.desc("n"), "piece").limit(limit).collect()]
+               .mapInPandas(count, "word string, n long")
+               .groupBy("word").agg(F.sum("n").alias("n")))
+    return [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(limit).collect()]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -107,15 +104,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", key:
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as source:
         definition = source.read()
-    tokenizer = Tokenizer.from_str(definition)
-    frequent = frequent_pieces(docs, text, definition)
-    lengths = {piece: len(encoded.ids)
-               for piece, encoded in zip(frequent, tokenizer.encode_batch(frequent, add_special_tokens=False))}
-    shared = spark.sparkContext.broadcast((definition, lengths))
+    frequent = frequent_words(docs, text)
+    lengths = WordCounter(definition, {}).encoded([" " + word for word in frequent])
+    shared = spark.sparkContext.broadcast((definition, dict(zip(frequent, lengths))))
     key_type = docs.schema[key].dataType.simpleString()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PieceCounter(*shared.value)
+        counter = WordCounter(*shared.value)
         for batch in batches:
             counts = [n for group in _chunks(batch["text"]) for n in counter.counts(group)]
             yield pd.DataFrame({"key": batch["key"], "n_bytes": batch["n_bytes"], "n_tokens": counts})

@@ -8,7 +8,9 @@ from equiframe.llm.token_counts import count_tokens, document_token_counts
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", None, "plain words", "  two  spaces   and\n\n\nlines \t\n", "it's we'll DON'T 's", "<|endoftext|>",
        "a <|endoftext|><|endoftext|> b", "naïve café 北京 12345 ½ ²", "\x1c\x1d\x85  　 x", "😀👩‍👩‍👧", "a" * 20000,
-       "​﻿ ᠎", "x\x00y", " ", "\n", "tab\t tab", "é ا ब्", "٣ ④ Ⅷ"]
+       "​﻿ ᠎", "x\x00y", " ", "\n", "tab\t tab", "é ا ब्", "٣ ④ Ⅷ",
+       " one", "one ", "a  b", "a \n b", "a\n \nb", "a \n", "x " + "long" * 40 + " y " + "long" * 40, "a \x1c b", "a\u2028 b \u00a0 c",
+       "a <|endoftext|> b  <|endoftext|>  c <|endo ftext|>", " ", "   ", "it 's 'll we 'll"]
 
 
 def library_counts(texts):
