@@ -2,7 +2,7 @@
 
 A text is cut at single spaces between words; the tokenizer never merges across these places, so the counts of the
 words add up. The token counts of the most frequent words of the corpus are broadcast; other words are encoded once
-per task and kept in a bounded cache. Words never leave the task that read them: the first pass sends only bounded
+per worker and kept in a bounded cache. Words never leave the task that read them: the first pass sends only bounded
 lists of frequent words.
 """
 
@@ -12,8 +12,11 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,9 +26,10 @@ from equiframe.llm.shared import read_table
 # A space with other characters than white space on both sides begins a new word. It belongs to that word.
 WORD_START = re.compile(r" (?=\S)(?<!\s )")
 
+SPACE_BYTE = "\u0120"       # how byte-level vocabularies write a space
 FREQUENT_WORDS = 50_000     # words whose counts are broadcast
 TASK_WORDS = 200_000        # words that a task counts at once before it drops the rarest half
-CACHED_WORDS = 400_000      # words that a task keeps, with the broadcast ones
+CACHED_WORDS = 400_000      # words that a worker keeps, with the broadcast ones
 KEPT_CHARS = 64             # longer words are encoded each time, so that the cache stays small
 CHUNK_CHARS = 1_000_000     # characters cut into words at once
 
@@ -48,6 +52,9 @@ class WordCounter:
 
     def __init__(self, definition: str, frequent: dict[str, int]) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.after_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE_BYTE)]] = True
         self.frequent = frequent
         self.cache = dict(frequent)
 
@@ -55,6 +62,20 @@ class WordCounter:
         """Number of tokens of each text by the tokenizer itself."""
         return [len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def lengths(self, words: list[str]) -> dict[str, int]:
+        """Number of tokens of each word with a space before it.
+
+        Words without a space inside are encoded as one text, in which a token that begins with a space begins a word.
+        """
+        plain = [word for word in words if " " not in word]
+        spaced = [word for word in words if " " in word]
+        found = dict(zip(spaced, self.encoded([" " + word for word in spaced])))
+        if plain:
+            text = self.tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)[0]
+            starts = np.flatnonzero(self.after_space[text.ids])
+            found.update(zip(plain, np.diff(starts, append=len(text.ids)).tolist(), strict=True))
+        return found
+
     def counts(self, texts: list[str]) -> list[int]:
         """Number of tokens of each text."""
         cut = [WORD_START.split(text) for text in texts]
@@ -64,7 +85,7 @@ class WordCounter:
         if len(self.cache) + len(new) > CACHED_WORDS:
             self.cache = dict(self.frequent)
             new = list(met - self.cache.keys())
-        self.cache.update(zip(new, self.encoded([" " + word for word in new])))
+        self.cache.update(self.lengths(new))
         totals = [n + sum(map(self.cache.__getitem__, words)) for n, words in zip(first, cut)]
         for word in new:
             if len(word) > KEPT_CHARS:
@@ -72,6 +93,12 @@ class WordCounter:
         return totals
 
 
+@lru_cache(maxsize=1)
+def _worker_counter(shared: Broadcast) -> WordCounter:
+    """One counter per worker process, so that its words serve all tasks of a job there."""
+    return WordCounter(*shared.value)
+
+
 def frequent_words(docs: DataFrame, text: str, limit: int = FREQUENT_WORDS) -> list[str]:
     """The most frequent words that follow a space, over all texts (counts of rare ones are lower bounds).
 
@@ -105,12 +132,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", key:
     with open(tokenizer_path, encoding="utf-8") as source:
         definition = source.read()
     frequent = frequent_words(docs, text)
-    lengths = WordCounter(definition, {}).encoded([" " + word for word in frequent])
-    shared = spark.sparkContext.broadcast((definition, dict(zip(frequent, lengths))))
+    shared = spark.sparkContext.broadcast((definition, WordCounter(definition, {}).lengths(frequent)))
     key_type = docs.schema[key].dataType.simpleString()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = WordCounter(*shared.value)
+        counter = _worker_counter(shared)
         for batch in batches:
             counts = [n for group in _chunks(batch["text"]) for n in counter.counts(group)]
             yield pd.DataFrame({"key": batch["key"], "n_bytes": batch["n_bytes"], "n_tokens": counts})
