@@ -33,13 +33,17 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 # Blocks of text; they are not containers, and the next block ends them even when their end tag is missing.
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th tr figcaption summary caption".split())
-# Elements, and words in their class, id or role, that hold something other than the article.
+# Elements that hold something other than the article, and words in a class, id or role that hint at it.
 _ASIDE_TAGS = frozenset("head nav header footer aside form button menu dialog".split())
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar aside footer header masthead cookie cookies consent notice notices alert popup modal "
     "newsletter subscribe signup login form search share sharing social related recommended comment comments reply replies "
     "respond disqus pagination pager toolbar widget complementary contentinfo".split())
+# Of these, the words for readers' remarks, which can be longer than the article.
+_REMARKS = frozenset("comment comments reply replies respond disqus".split())
+# First words of names that tell how a page is laid out, not what an element holds.
+_STATES = frozenset("has no with without is open show hide allow".split())
 _ARTICLE = frozenset("article main content post entry story body".split())
 
 
@@ -51,21 +55,64 @@ class Block(NamedTuple):
     linked: int
 
 
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """General name of an element (tag and class without digits), and whether it is set apart from the article."""
+class Place(NamedTuple):
+    """Where an open element stands: whether it is surely apart from the article, and the doubtful elements around it.
+
+    ``outside`` counts those of them that also hold the nearest article element (none: there is no such element).
+    """
+
+    apart: bool = False
+    doubtful: tuple[int, ...] = ()
+    outside: int | None = None
+
+
+def _hints(names: str) -> set[str]:
+    """Aside words that are a whole name or end one (``site-footer``, but not ``has-sidebar`` or ``comments-open``)."""
+    parts = [re.findall("[a-z]+", name) for name in names.split()]
+    return {p[-1] for p in parts if p and not (len(p) > 1 and p[0] in _STATES)} & _ASIDE_WORDS
+
+
+def _label(tag: str, attributes: str) -> tuple[str, bool, set[str]]:
+    """General name of an element (tag and class without digits), whether it is surely apart from the article, and hints at it."""
     if "=" not in attributes:
-        return tag, tag in _ASIDE_TAGS
+        return tag, tag in _ASIDE_TAGS, set()
     names = {name.lower(): (a or b or c).lower() for name, a, b, c in _NAMES.findall(attributes)}
-    words = set(re.split(r"[^a-z]+", " ".join(names.values())))
     general = ".".join(sorted({re.sub(r"\d+", "", w) for w in names.get("class", "").split()} - {""}))
-    apart = tag in _ASIDE_TAGS or (tag not in ("html", "body", "main", "article") and bool(words & _ASIDE_WORDS))
-    return (f"{tag}.{general}" if general else tag), apart or (tag == "article" and bool(words & {"comment", "comments"}))
+    hints = _hints(" ".join(names.values()))
+    apart = tag in _ASIDE_TAGS or (tag == "article" and bool(hints & {"comment", "comments"}))
+    return (f"{tag}.{general}" if general else tag), apart, set() if tag in ("html", "body", "main", "article") else hints
+
+
+def _without_asides(found: list[tuple[Block, Place]], remarks: list[bool]) -> list[Block]:
+    """Blocks outside the doubtful elements, of which ``remarks`` tells those with readers' remarks.
+
+    A doubtful element is no aside when it holds most of the page's unlinked text or most of what stands in article elements,
+    remarks not counted. When nothing else is left, all blocks count.
+    """
+    if not remarks:
+        return [block for block, _ in found]
+    held, held_articles = [0] * len(remarks), [0] * len(remarks)
+    total = articles = 0
+    for block, place in found:
+        if any(remarks[d] for d in place.doubtful):
+            continue
+        free = len(block.text) - block.linked
+        total += free
+        for d in place.doubtful:
+            held[d] += free
+        if place.outside is not None:
+            articles += free
+            for d in place.doubtful[:place.outside]:
+                held_articles[d] += free
+    asides = {d for d, remark in enumerate(remarks) if remark or not (2 * held[d] > total or 2 * held_articles[d] > articles)}
+    return [block for block, place in found if asides.isdisjoint(place.doubtful)] or [block for block, _ in found]
 
 
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text in page order without those set apart from the article; white space is single spaces."""
-    blocks: list[Block] = []
-    open_tags: list[tuple[str, str, bool]] = []     # tag, general name, set apart
+    found: list[tuple[Block, Place]] = []
+    remarks: list[bool] = []                        # of each doubtful element
+    open_tags: list[tuple[str, str, Place]] = []    # tag, general name, place
     parts: list[str] = []
     linked = links = 0
 
@@ -73,8 +120,9 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         if parts:
             text = " ".join(references.unescape("".join(parts)).split())
-            if text and not (open_tags and open_tags[-1][2]):
-                blocks.append(Block(tuple(name for _, name, _ in open_tags), text, min(linked, len(text))))
+            place = open_tags[-1][2] if open_tags else Place()
+            if text and not place.apart:
+                found.append((Block(tuple(name for _, name, _ in open_tags), text, min(linked, len(text))), place))
             parts.clear()
         linked = 0
 
@@ -104,12 +152,20 @@ def page_blocks(page: str) -> list[Block]:
                     del open_tags[depth:]
                     break
         elif not match[4].endswith("/"):
-            name, apart = _label(tag, match[4])
-            open_tags.append((tag, name, apart or bool(open_tags and open_tags[-1][2])))
+            name, apart, hints = _label(tag, match[4])
+            place = open_tags[-1][2] if open_tags else Place()
+            if apart:
+                place = place._replace(apart=True)
+            elif hints:
+                place = place._replace(doubtful=(*place.doubtful, len(remarks)))
+                remarks.append(bool(hints & _REMARKS))
+            elif tag in ("article", "main"):
+                place = place._replace(outside=len(place.doubtful))
+            open_tags.append((tag, name, place))
     if end < len(page):
         parts.append(page[end:])
     close_block()
-    return blocks
+    return _without_asides(found, remarks)
 
 
 def container_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:

@@ -32,6 +32,18 @@ def test_template_pages_and_odd_pages(spark):
     assert got[11] == "Ää"
 
 
+def test_names_that_only_mention_an_aside_keep_the_article(spark):
+    remarks = "<div id='comments'><p>" + "A reader's remark. " * 20 + "</p></div>"
+    short = "<p>The article itself is short.</p>"
+    wrappers = ["content has-sidebar", "no-sidebar", "entry comments-open", "social-story", "social", "layout sidebar"]
+    pages = [(f"http://h{i}.example/", f"<body><div class='{w}'>{short}</div>{remarks}</body>") for i, w in enumerate(wrappers)]
+    # An article element counts more than a longer text beside it; teasers and remarks stay out.
+    pages.append(("http://a.example/", f"<div class='social'><article>{short}</article></div><div><a href=/>{'More ' * 50}</a></div>"
+                                       f"<div class='related'><article><p>Teaser</p></article></div>{remarks}"))
+    pages.append(("http://b.example/", f"<div>{short}<div class='site-footer'><p>Imprint</p></div></div>"))
+    assert set(texts(spark, pages).values()) == {"The article itself is short."}
+
+
 def test_whole_table_keeps_exactly_the_articles(spark, data_root):
     pages = read_table(spark, f"{data_root}/sf0.001", "pages").collect()
     got = {r["page_id"]: r for r in page_main_texts(spark, f"{data_root}/sf0.001").collect()}
