@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from equiframe.llm.page_text import host_of, main_text, page_blocks
 from equiframe.llm.shared import read_table, stored
 
-LEARN_DOCUMENTS = 5_000     # documents that the trigram model learns from at most
+LEARN_DOCUMENTS = 5_000     # documents that the trigram model learns from, besides those of rare languages
+LEARN_EACH = 100            # documents that it learns from per language at least, where there are so many
 LANGUAGES = 200             # most frequent languages told apart at most
 SLOTS = 1 << 16             # table of trigrams
 TRUST = 0.1                 # weight of one trigram; neighbouring trigrams say nearly the same
@@ -35,10 +36,17 @@ def _trigrams(text: str) -> np.ndarray:
 def learn_trigrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
     """The languages, and the log-probability of every trigram slot in each of them (slots x languages)."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    names = sorted(r["lang"] for r in known.groupBy(F.lower(lang).alias("lang")).count()
-                   .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect())
-    share = min(1.0, LEARN_DOCUMENTS / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
+    place = F.xxhash64(text)
+    found = (known.groupBy(F.lower(lang).alias("lang")).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
+             .orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect())
+    names = sorted(r["lang"] for r in found)
+    if not names:
+        return names, np.full((SLOTS, 0), 0.5)
+    # Texts are taken by their hash, up to a limit per language that at least one text reaches.
+    share = LEARN_DOCUMENTS / known.count()
+    last = {r["lang"]: max(r["first"], min(int(max(share, LEARN_EACH / r["n"]) * 2 ** 64), 2 ** 64 - 1) - 2 ** 63) for r in found}
+    limits = F.create_map(*[F.lit(v).cast(t) for r in last.items() for v, t in zip(r, ("string", "long"))])
+    chosen = known.where(place <= F.try_element_at(limits, F.lower(lang)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -55,7 +63,7 @@ def learn_trigrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> t
             .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())     # at most LANGUAGES x SLOTS rows
     counts = np.full((SLOTS, len(names)), 0.5)
     counts[rows["slot"].to_numpy(np.int64), [names.index(n) for n in rows["lang"]]] += rows["n"].to_numpy(float)
-    return names, np.log(counts / counts.sum(0)) if names else counts
+    return names, np.log(counts / counts.sum(0))
 
 
 def _log_shares(counts: DataFrame, by: list[str], languages: int, broader: Column) -> DataFrame:

@@ -1,6 +1,9 @@
 import re
 
-from equiframe.llm.page_language import identify, page_languages
+import numpy as np
+
+from equiframe.llm import page_language
+from equiframe.llm.page_language import identify, learn_trigrams, page_languages
 from equiframe.llm.shared import read_table
 
 
@@ -14,6 +17,15 @@ def test_languages_of_the_whole_table(spark, data_root):
     assert all(0 < r["confidence"] <= 1 for r in rows)
 
 
+def test_rare_languages_are_learnt_from_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(page_language, "LEARN_DOCUMENTS", 20)
+    # Texts in made-up "languages".
+    rows = [(f"lo mi na {i}", "aa") for i in range(3000)] + [("kerst zwop", "bb"), ("kerst zwip", "BB"), ("ulu ulu", "cc")]
+    names, table = learn_trigrams(spark.createDataFrame(rows, "text string, lang string"))
+    assert names == ["aa", "bb", "cc"]
+    assert all(np.ptp(column) > 0 for column in table.T)
+
+
 def test_odd_pages(spark):
     # Texts in made-up "languages" of few words each.
     known = spark.createDataFrame([("lo mi na " * 30, "aa"), ("kerst zwop " * 30, "bb"), (None, "cc"), ("x", None)],
