@@ -6,7 +6,8 @@ prefix shingle are looked at:
 
 1. Every set that meets others is paired with a few of them. That joins whole families of copies with few comparisons.
 2. Sets that still meet across families are points of their shingle counts per hash group. An R-tree over these points finds
-   the pairs whose summed coordinate minima, an upper bound of the overlap, allow the similarity.
+   the pairs whose summed coordinate minima, an upper bound of the overlap, allow the similarity. Where very many sets
+   meet, they are cut into blocks, and each two blocks whose bounds allow a link have a tree of their own.
 
 Pairs of both kinds whose summed minima are too small are dropped before any set is moved; the others are compared.
 
@@ -34,6 +35,8 @@ CHUNK_BYTES = 2_000_000     # text hashed at once
 SLOTS = 1 << 22             # table of frequent shingles
 WANTED_SLOTS = 1 << 21      # table of the sets that are needed again
 LEAF = 24                   # points in a leaf of the tree
+BLOCK = 4_000               # sets in a block of those that meet in one shingle
+PAIRS = 200_000             # pairs that a task holds before it passes them on
 PARTNERS = 8                # sets that each set is paired with before the search by tree
 
 _PLACE = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, WORDS + 1, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -302,7 +305,7 @@ def close_pairs(points: np.ndarray, family: np.ndarray) -> Iterator[tuple[int, i
 
 
 def _tree_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs that the trees of a partition's shingles allow, each once."""
+    """Pairs that the trees of a partition's shingles allow; few of them more than once."""
     batches = list(batches)
     if not batches:
         return
@@ -315,10 +318,62 @@ def _tree_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if at[i] < 0 or at[j] < 0 or (9 * np.minimum(fine[at[i]], fine[at[j]]).sum()
                                           >= 4 * (points[i].sum() + points[j].sum())):
                 found.add((int(min(nodes[i], nodes[j])), int(max(nodes[i], nodes[j]))))
+                if len(found) >= PAIRS:
+                    yield pd.DataFrame(sorted(found), columns=["a", "b"])
+                    found.clear()
     if found:
         yield pd.DataFrame(sorted(found), columns=["a", "b"])
 
 
+def _boxes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Upper corner and least size of each block's points in a batch, or of its boxes so far."""
+    for batch in batches:
+        rows = []
+        for (meeting, block), own in batch.groupby(["meeting", "block"], sort=False):
+            points = _points(own["counts"])[0]
+            least = own["least"].min() if "least" in own else points.sum(1).min()
+            rows.append((meeting, block, own["owner"].iloc[0], points.max(0).astype("<i4").tobytes(), least))
+        yield pd.DataFrame(rows, columns=["meeting", "block", "owner", "counts", "least"]).astype({"owner": "Int64"})
+
+
+def _boxes_may_link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs of blocks whose boxes allow a similarity of 0.8 between them."""
+    for batch in batches:
+        both = np.minimum(_points(batch["left_top"])[0], _points(batch["right_top"])[0]).sum(1)
+        yield batch.loc[9 * both >= 4 * (batch["left_least"] + batch["right_least"]).to_numpy(), ["left", "right"]]
+
+
+def _in_blocks(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The sets of large meetings as many small ones, in which all pairs of different families that may be linked still meet.
+
+    A family with more than ``BLOCK`` sets in a meeting has blocks of its own, which need no comparison with each other.
+    """
+    meeting = ["shingle", "pivot"]
+    sizes = stored(placed.groupBy(*meeting, "family").agg(F.count(F.lit(1)).alias("n")), "meeting-families")
+    # Both have at most one row per BLOCK sets.
+    own = F.broadcast(sizes.where(F.col("n") > BLOCK))
+    rest = F.broadcast(sizes.where(F.col("n") <= BLOCK).groupBy(*meeting).agg(F.sum("n").alias("rest")))
+    part = F.when(F.col("n").isNotNull(), F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))).otherwise(
+        F.pmod(F.xxhash64("family"), F.ceil(F.col("rest") / BLOCK)))
+    points = stored(placed.join(own, [*meeting, "family"], "left").join(rest, meeting, "left").join(nodes, "node")
+                    .withColumn("owner", F.when(F.col("n").isNotNull(), F.col("family")))
+                    .select(F.xxhash64(*meeting).alias("meeting"), F.xxhash64(*meeting, F.coalesce("owner", F.lit(0)), part).alias("block"),
+                            "owner", "node", "family", "counts"), "meeting-blocks")
+    schema = "meeting long, block long, owner long, counts binary, least long"
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    boxes = (points.select("meeting", "block", "owner", "counts").mapInPandas(_boxes, schema).repartition(partitions, "block")
+             .mapInPandas(lambda batches: _boxes([pd.concat(found)] if (found := list(batches)) else []), schema))
+    boxes = stored(boxes, "meeting-boxes")
+    left, right = (boxes.select("meeting", F.col("block").alias(side), F.col("owner").alias(f"{side}_owner"),
+                                F.col("counts").alias(f"{side}_top"), F.col("least").alias(f"{side}_least")) for side in ("left", "right"))
+    one_family = F.coalesce(F.col("left_owner") == F.col("right_owner"), F.lit(False))
+    pairs = stored(left.join(right, "meeting").where((F.col("left") <= F.col("right")) & ~one_family)
+                   .select("left", "right", "left_top", "right_top", "left_least", "right_least")
+                   .mapInPandas(_boxes_may_link, "left long, right long"), "meeting-pairs")
+    sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    return sides.join(points, "block").select(F.col("left").alias("shingle"), F.col("right").alias("pivot"), "node", "family", "counts")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row: the smallest key that links lead to.
 
@@ -342,9 +397,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     placed = (met.join(families, "node", "left")
               .select("shingle", "pivot", "node", F.coalesce("component", "node").alias("family")))
-    mixed = placed.groupBy("shingle", "pivot").agg(F.min("family").alias("low"), F.max("family").alias("high"))
-    points = (placed.join(mixed.where("low < high").select("shingle", "pivot"), ["shingle", "pivot"], "left_semi")
-              .join(nodes, "node"))
+    mixed = stored(placed.groupBy("shingle", "pivot")
+                   .agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count(F.lit(1)).alias("sets"))
+                   .where("low < high").select("shingle", "pivot", "sets"), "near-meetings")
+    small, large = mixed.where(F.col("sets") <= BLOCK), mixed.where(F.col("sets") > BLOCK)
+    points = (placed.join(small, ["shingle", "pivot"], "left_semi").join(nodes, "node")
+              .select("shingle", "pivot", "node", "family", "counts"))
+    if not large.isEmpty():
+        points = points.unionByName(_in_blocks(placed.join(F.broadcast(large), ["shingle", "pivot"], "left_semi"), nodes))
     across = points.repartition(partitions, "shingle", "pivot").mapInPandas(_tree_pairs, "a long, b long").distinct()
     whole = connected_components(links.unionByName(_linked(across, nodes, texts)))
 

@@ -19,7 +19,23 @@ def test_whole_tables_match_all_pairs(spark, data_root):
         assert result(document_components(spark, f"{data_root}/{name}").collect()) == components(texts)
 
 
-def test_families_near_the_threshold(spark):
+def test_large_meetings_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 20)
+    draw = np.random.default_rng(5)
+    base = draw.integers(3, 9, shingle_join.GROUPS)
+    counts = [np.maximum(base + draw.integers(-1, 2, len(base)), 0).astype("<i4").tobytes() for _ in range(330)]
+    family = [1] * 300 + list(range(300, 330))      # one large family and 30 single sets
+    placed = spark.createDataFrame([(7, 0, i, f) for i, f in enumerate(family)], "shingle long, pivot long, node long, family long")
+    nodes = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(counts)], "node long, counts binary")
+    meetings = {}
+    for r in shingle_join._in_blocks(placed, nodes).collect():
+        meetings.setdefault((r["shingle"], r["pivot"]), set()).add(r["node"])
+    assert max(map(len, meetings.values())) < 100
+    met = {(a, b) for m in meetings.values() for a in m for b in m if a < b}
+    assert all((a, b) in met for b in range(300, 330) for a in range(b))
+
+
+def test_families_near_the_threshold(spark, monkeypatch):
     draw = random.Random(7)
     words = [f"w{i}" for i in range(3000)]
     texts = {0: None, 1: "", 2: " \n", 3: "One two", 4: "one TWO", 5: "one two three", 6: "É a b c d", 7: "é a b c d"}
@@ -34,6 +50,8 @@ def test_families_near_the_threshold(spark):
     texts[900] = texts[901] = "passage " * 3 + " ".join(words[:40])
     docs = spark.createDataFrame([(k, t, 1) for k, t in texts.items()], "doc_id long, text string, node int")
     assert result(near_duplicates(docs).collect()) == components(texts)
+    monkeypatch.setattr(shingle_join, "BLOCK", 3)
+    assert result(near_duplicates(docs).collect()) == components(texts)
 
 
 def test_sets_have_as_many_hashes_as_shingles():
