@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from equiframe import schemas
 
@@ -55,6 +55,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, date_format: st
             c = F.to_timestamp(F.nullif(F.trim(c), F.lit("")))
         elif isinstance(f.dataType, ArrayType):
             c = F.from_json(c, f.dataType)
+        elif isinstance(f.dataType, IntegralType):
+            # Whole numbers can be written as 12.0; a decimal keeps all digits of long ones.
+            c = F.nullif(F.trim(c), F.lit("")).cast("decimal(38,10)").cast(f.dataType)
         elif t != "string":
             c = F.nullif(F.trim(c), F.lit("")).cast("double").cast(f.dataType)
         cols.append(c.alias(f.name))

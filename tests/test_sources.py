@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql.types import LongType, StructField, StructType
 
 from equiframe import schemas
 from equiframe.plans.daily import enrich_daily
@@ -36,3 +37,10 @@ def test_csv_malformed_date_fails(spark, tmp_path):
     _write(path, "permno,date,ticker,comnam,prc,ret,vol,loaded_at\n7,2024-13-45,AAA,A,1,0.1,1,2024-01-02T22:00:00Z\n")
     with pytest.raises(Exception):
         read_csv(spark, str(path), schemas.QUOTE_FEED).collect()
+
+
+def test_csv_keeps_all_digits_of_long_numbers(spark, tmp_path):
+    path = tmp_path / "ids.csv"
+    _write(path, "id\n9007199254740993\n 12.0 \n\"\"\n")
+    rows = read_csv(spark, str(path), StructType([StructField("id", LongType())])).collect()
+    assert [r["id"] for r in rows] == [9007199254740993, 12, None]
