@@ -117,7 +117,7 @@ def benchmark_indexes(benchmark: DataFrame, text: str = "text", key: str = "item
     Items shorter than a q-gram and missing texts prove nothing and are left out.
     """
     items = (benchmark.select(F.col(key).alias("key"), F.col(text).alias("text"))
-             .where(F.length("text") >= Q).dropDuplicates())
+             .where(F.octet_length("text") >= Q).dropDuplicates())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // INDEX_BYTES)
     block = F.pmod(F.xxhash64("text"), F.lit(max(blocks, 1)))

@@ -63,3 +63,9 @@ def test_whole_table_has_every_verbatim_item(spark, data_root):
 
 def test_index_of_nothing():
     assert list(Index([], []).find(["some text that is long enough", ""])) == []
+
+
+def test_short_items_count_in_bytes(spark):
+    docs = spark.createDataFrame([(1, "前言。今天天气很好。后记。"), (2, "今天下雨。")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "今天天气很好"), (8, "下雨")], "item_id long, text string")
+    assert [tuple(r) for r in find_leaks(docs, items).collect()] == [(1, 7, 0)]
