@@ -52,17 +52,28 @@ class Model:
         return self.drift
 
     def hits(self, text: str) -> tuple[list[tuple[int, float, int, int]], int]:
-        """Words with a positive score (position, score, start, end), and the number of words."""
-        known: dict[str, float] = {}        # each repetition of a word counts half of the one before
-        found, count = [], 0
+        """Words with a positive score (position, score, start, end), and the number of words.
+
+        Each repetition of a word in a passage counts half of the one before. A passage is over when the words after it have
+        used up its score, so no segment reaches from it to the next one.
+        """
+        known: dict[str, float] = {}
+        repeated: dict[str, float] = {}     # scores of the passage's words when they come again
+        found, count, total, last = [], 0, 0.0, -1
         for match in _WORD.finditer(text):
             word = match[0]
             value = known.get(word)
             if value is None:
                 value = known[word] = self.score(word.lower())
             if value > 0:
+                total += self.drift * (count - last - 1)
+                if total <= 0:
+                    total = 0.0
+                    repeated.clear()
+                value = repeated.get(word, value)
                 found.append((count, value, match.start(), match.end()))
-                known[word] = value / 2
+                repeated[word] = value / 2
+                total, last = total + value, count
             count += 1
         return found, count
 

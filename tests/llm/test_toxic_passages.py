@@ -59,3 +59,10 @@ def test_odd_rows_and_passages(spark):
                                            (4, False, []), (None, False, [])], key=str)
     assert learn(docs, labels.limit(0)) == Model()
     assert score_documents(docs.limit(0), model).count() == 0
+
+
+def test_later_passages_count_as_much_as_the_first():
+    # Made-up words stand for insults.
+    model = Model(words={"blarg": 3.0, "snorf": 2.0})
+    hits, _ = model.hits("blarg snorf blarg " + "plain " * 200 + "blarg snorf blarg")
+    assert [round(s, 6) for s, _, _ in maximal_segments(hits, model.drift)] == [6.5, 6.5]
