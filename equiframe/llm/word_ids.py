@@ -49,17 +49,16 @@ class WordIds:
 
         Marks at the end of a word are tokens of their own, so the rest of the word is encoded once for all its endings.
         """
-        ends = {word: word.rstrip(string.punctuation) for word in words}
-        ends = {word: rest for word, rest in ends.items() if rest.isalpha()}
-        parts = set(ends.values()) | {word[len(rest):] for word, rest in ends.items()} | (words - ends.keys())
+        marked = {word: word.rstrip(string.punctuation) for word in words if not word.isalpha()}
+        marked = {word: rest for word, rest in marked.items() if rest.isalpha()}
+        parts = (words - marked.keys()).union(marked.values(), {word[len(rest):] for word, rest in marked.items()})
         new = parts - self.known.keys()
         plain = [part for part in new if part.isalpha()]
         other = [part for part in new if not part.isalpha()]
-        found = dict(self._plain(plain))
-        found.update(zip(other, [ids.tobytes() for ids in self.encoded(other)]))
-        self.known.update(found)
-        for word, rest in ends.items():
-            self.known[word] = self.known[rest] + self.known[word[len(rest):]] if word != rest else self.known[rest]
+        known = self.known
+        known.update(self._plain(plain))
+        known.update(zip(other, [ids.tobytes() for ids in self.encoded(other)]))
+        known.update([(word, known[rest] + known[word[len(rest):]]) for word, rest in marked.items()])
         return [word for word in new | words if len(word) > KEPT_CHARS]
 
     def of(self, texts: list[str]) -> list[bytes]:
