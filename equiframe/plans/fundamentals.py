@@ -44,8 +44,12 @@ def attach_short_names(df: DataFrame, labels: DataFrame, name: str = "company_sh
 
 def clean_fundamentals(filings: DataFrame, labels: DataFrame) -> DataFrame:
     """Raw filings -> the sixteen-column fundamentals table."""
-    kept = current_filings(filings).where(is_standard())
-    parsed = kept.select(
+    return standard_fundamentals(current_filings(filings), labels)
+
+
+def standard_fundamentals(current: DataFrame, labels: DataFrame) -> DataFrame:
+    """Current filings -> the sixteen-column fundamentals table."""
+    parsed = current.where(is_standard()).select(
         F.col("tic").alias("ticker"),
         F.col("conm").alias("company_name"),
         F.col("datadate").alias("fiscal_date"),

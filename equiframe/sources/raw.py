@@ -10,10 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from equiframe import schemas
+from equiframe.sources.csv_files import read_csv
 
 RAW_SCHEMAS = {
     "quote_feed": schemas.QUOTE_FEED,
@@ -34,36 +33,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """Read a CSV export with a header: every column as text, bound by header name, then coerced.
-
-    Dates must match ``date_format`` (a malformed date fails the job, as an unreadable date has no
-    meaning); timestamps use ISO text; numbers stored as text stay text for the cleaning steps.
-    """
-    text = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-            .option("mode", "FAILFAST").csv(path))
-    missing = [f.name for f in schema.fields if f.name not in text.columns]
-    if missing:
-        raise ValueError(f"{path}: missing columns {missing}")
-    cols = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        t = f.dataType.simpleString()
-        if t == "date":
-            c = F.to_date(F.nullif(F.trim(c), F.lit("")), date_format)
-        elif t == "timestamp":
-            c = F.to_timestamp(F.nullif(F.trim(c), F.lit("")))
-        elif isinstance(f.dataType, ArrayType):
-            c = F.from_json(c, f.dataType)
-        elif isinstance(f.dataType, IntegralType):
-            # Whole numbers can be written as 12.0; a decimal keeps all digits of long ones.
-            c = F.nullif(F.trim(c), F.lit("")).cast("decimal(38,10)").cast(f.dataType)
-        elif t != "string":
-            c = F.nullif(F.trim(c), F.lit("")).cast("double").cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return text.select(*cols)
-
-
 @dataclass(frozen=True)
 class RawTables:
     """The four raw inputs of one source folder."""
@@ -71,7 +40,7 @@ class RawTables:
     quote_feed: DataFrame
     annual_filings: DataFrame
     ticker_labels: DataFrame
-    view_requests: DataFrame
+    view_requests: DataFrame | None = None
 
 
 def read_raw(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawTables:

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from equiframe import schemas
 from equiframe.config import shared_dir
+from equiframe.sources.csv_files import read_csv, write_csv
 
 SET_COMMIT = schemas._fields("version string, table_name string, path string, row_count bigint, cutoff timestamp")
 BUCKET_COMMIT = schemas._fields("version string, bucket int, path string")
@@ -71,26 +72,40 @@ class IncompleteTableError(RuntimeError):
 
 
 class TableSet:
-    """Tables published together under ``root``: ``root/<table>/<version>`` plus ``root/_commits/<version>``."""
+    """Tables published together under ``root``: ``root/<table>/<version>`` plus ``root/_commits/<version>``.
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, StructType] | None = None):
+    Files are Parquet. With ``csv_order`` they are CSV, and each table's rows ascend by the columns named there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, StructType] | None = None,
+                 csv_order: dict[str, Sequence[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = tables or schemas.PUBLISHED
+        self.csv_order = csv_order
+
+    def _write(self, name: str, frame: DataFrame, path: str, parts: Sequence[str]) -> None:
+        rows = schemas.conform(frame, self.tables[name])
+        if self.csv_order is not None:
+            write_csv(rows, path, self.csv_order[name])
+        else:
+            rows.write.mode("errorifexists").partitionBy(*parts).parquet(path)
+
+    def _read(self, name: str, path: str) -> DataFrame:
+        schema = self.tables[name]
+        if self.csv_order is not None:
+            return read_csv(self.spark, path, schema)
+        return schemas.conform(self.spark.read.schema(schema).parquet(path), schema)
 
     def publish(self, frames: dict[str, DataFrame], cutoff: dt.datetime | None = None,
                 partition_by: dict[str, Sequence[str]] | None = None) -> DataFrame:
         """Write every table to a new version folder, then commit the set. Returns (table_name, row_count)."""
         version = new_version(after=last_version(self.spark, f"{self.root}/_commits", SET_COMMIT))
         rows = []
-        for name, schema in self.tables.items():
+        for name in self.tables:
             path = f"{self.root}/{name}/{version}"
-            writer = schemas.conform(frames[name], schema).write.mode("errorifexists")
-            parts = (partition_by or {}).get(name)
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(path)
-            count = self.spark.read.parquet(path).count()
+            self._write(name, frames[name], path, (partition_by or {}).get(name, ()))
+            count = self._read(name, path).count()
             rows.append((version, name, path, count, cutoff))
         commit = self.spark.createDataFrame(rows, SET_COMMIT)
         # Whole microseconds: a shortened cutoff would make the next refresh start over.
@@ -124,11 +139,7 @@ class TableSet:
         rows = self.latest()
         if rows is None:
             raise IncompleteTableError(f"no complete published table set under {self.root}")
-        out = {}
-        for r in rows:
-            schema = self.tables[r["table_name"]]
-            out[r["table_name"]] = schemas.conform(self.spark.read.schema(schema).parquet(r["path"]), schema)
-        return out
+        return {r["table_name"]: self._read(r["table_name"], r["path"]) for r in rows}
 
     def counts(self) -> DataFrame:
         """(table_name, row_count) of the latest complete set, counted from the stored files."""
