@@ -15,23 +15,30 @@ from equiframe.sources.raw import RawTables, read_raw
 from equiframe.sources.store import replace_table
 
 
-def company_year_panel(summary: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Each summary row once per filing of equal ticker and calendar year (once with nulls if none).
-
-    Ranks are dense, highest first, over all panel rows of the year, and null for a null measure.
-    """
+def company_years(summary: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Each summary row once per filing of equal ticker and calendar year (once with nulls if none)."""
     filings = (fundamentals.withColumnRenamed("company_name", "company_name_fundamentals")
                .withColumnRenamed("company_short", "company_short_fundamentals"))
-    joined = (summary.join(filings, ["ticker", "year"], "left")
-              .withColumn("return_vs_roa_gap", F.col("cumulative_return") - F.col("roa")))
-    # The ranks read the joined rows several times; a stored copy guarantees every read sees the same
-    # values (float aggregates may differ in the last bit between evaluations) and computes them once.
-    panel = cut_lineage(joined)
-    panel = dense_rank_desc(panel, ["year"], "cumulative_return", "return_rank")
+    return (summary.join(filings, ["ticker", "year"], "left")
+            .withColumn("return_vs_roa_gap", F.col("cumulative_return") - F.col("roa")))
+
+
+def ranked(years: DataFrame) -> DataFrame:
+    """Stored company years with dense ranks, highest first, over all rows of the year; null for a null measure."""
+    panel = dense_rank_desc(years, ["year"], "cumulative_return", "return_rank")
     panel = dense_rank_desc(panel, ["year"], "roa", "roa_rank")
     return schemas.conform(panel, schemas.COMPANY_YEAR)
 
 
+def company_year_panel(summary: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """The ranked panel of a yearly summary and the filings.
+
+    The ranks read the joined rows several times; a stored copy guarantees that every read sees the same values (float
+    aggregates may differ in the last bit between evaluations) and computes them once.
+    """
+    return ranked(cut_lineage(company_years(summary, fundamentals)))
+
+
 class Bundle:
     """The four analytical tables of one build, plus the enriched daily rows and the yearly summary.
 
@@ -46,7 +53,7 @@ class Bundle:
                  panel: DataFrame | None = None):
         self._raw = raw
         self._frames = {"enriched": enriched, "daily": daily, "monthly": monthly, "fundamentals": fundamentals,
-                        "summary": summary, "panel": panel}
+                        "summary": summary, "company_years": panel, "panel": panel}
 
     def _get(self, name: str, build) -> DataFrame:
         if self._frames[name] is None:
@@ -73,9 +80,14 @@ class Bundle:
     def summary(self) -> DataFrame:
         return self._get("summary", lambda: cut_lineage(yearly_summary(self.enriched, self._raw.ticker_labels)))
 
+    @property
+    def company_years(self) -> DataFrame:
+        """The panel's rows, stored, for jobs that don't need the ranks."""
+        return self._get("company_years", lambda: cut_lineage(company_years(self.summary, self.fundamentals)))
+
     @property
     def panel(self) -> DataFrame:
-        return self._get("panel", lambda: company_year_panel(self.summary, self.fundamentals))
+        return self._get("panel", lambda: ranked(self.company_years))
 
 
 def build_bundle(raw: RawTables, enriched: DataFrame | None = None) -> Bundle:

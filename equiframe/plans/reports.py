@@ -112,15 +112,15 @@ def daily_preview(daily: DataFrame, n: int = 5) -> DataFrame:
 def table_row_counts(bundle: Bundle) -> DataFrame:
     counts = [bundle.daily.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("daily_stock").alias("table_name"), "row_count"),
               bundle.fundamentals.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("fundamentals").alias("table_name"), "row_count"),
-              bundle.panel.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("company_year").alias("table_name"), "row_count")]
+              bundle.company_years.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("company_year").alias("table_name"), "row_count")]
     return schemas.conform(counts[0].unionByName(counts[1]).unionByName(counts[2]), schemas.ROW_COUNTS)
 
 
 # ---- leaders -------------------------------------------------------------------------------------
 
-def annual_return_leaders(panel: DataFrame) -> DataFrame:
+def annual_return_leaders(summary: DataFrame) -> DataFrame:
     """Firms with the year's best compounded return (return rank 1), ties included."""
-    return (top_rows(panel, ["year"], "cumulative_return")
+    return (top_rows(summary, ["year"], "cumulative_return")
             .select("year", "ticker", "company_short_stock", "cumulative_return").distinct())
 
 
@@ -129,8 +129,8 @@ def roa_leaders(panel: DataFrame) -> DataFrame:
     return top_rows(panel, ["year"], "roa").select("year", "ticker", "gvkey", "fiscal_date", "roa").distinct()
 
 
-def least_volatile_by_year(panel: DataFrame) -> DataFrame:
-    return (top_rows(panel, ["year"], "annualized_volatility", lowest=True)
+def least_volatile_by_year(summary: DataFrame) -> DataFrame:
+    return (top_rows(summary, ["year"], "annualized_volatility", lowest=True)
             .select("year", "ticker", "annualized_volatility").distinct())
 
 
@@ -160,12 +160,12 @@ def trend_series_job(spark: SparkSession, source_dir: str, view_mode: str = PRIC
 
 def labelled_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
     bundle, labels = _bundle(spark, source_dir)
-    return labelled_scorecard(bundle.panel, labels)
+    return labelled_scorecard(bundle.company_years, labels)
 
 
 def return_vs_fundamentals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     bundle, labels = _bundle(spark, source_dir)
-    return return_vs_fundamentals(bundle.panel, labels)
+    return return_vs_fundamentals(bundle.company_years, labels)
 
 
 def fundamentals_snapshot_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_SNAPSHOT_YEAR) -> DataFrame:
@@ -182,7 +182,7 @@ def return_histogram_job(spark: SparkSession, source_dir: str, year: int | None
 
 def annual_comparison_job(spark: SparkSession, source_dir: str) -> DataFrame:
     bundle, labels = _bundle(spark, source_dir)
-    return annual_comparison(bundle.panel, labels)
+    return annual_comparison(bundle.company_years, labels)
 
 
 def compact_amounts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,15 +198,15 @@ def table_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def annual_return_leaders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return annual_return_leaders(_bundle(spark, source_dir)[0].panel)
+    return annual_return_leaders(_bundle(spark, source_dir)[0].summary)
 
 
 def roa_leaders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return roa_leaders(_bundle(spark, source_dir)[0].panel)
+    return roa_leaders(_bundle(spark, source_dir)[0].company_years)
 
 
 def least_volatile_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return least_volatile_by_year(_bundle(spark, source_dir)[0].panel)
+    return least_volatile_by_year(_bundle(spark, source_dir)[0].summary)
 
 
 # ---- reference SQL (DuckDB, raw tables registered as views by name) ------------------------------
