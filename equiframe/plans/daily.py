@@ -55,8 +55,11 @@ def daily_table(enriched: DataFrame) -> DataFrame:
 
 def daily_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily table's row set without the series metrics: enough for counts, keys, universes and
-    distributions of parsed prices and returns, at a fraction of the cost."""
-    return current_rows(read_table(spark, source_dir, "quote_feed"))
+    distributions of parsed prices and returns, at a fraction of the cost.
+
+    Nothing is stored: jobs that read the rows several times take ``current_rows`` instead.
+    """
+    return parse_quotes(current_quotes(read_table(spark, source_dir, "quote_feed").drop("vol")))
 
 
 def daily_series(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from equiframe.functions.calendar import month_start
 from equiframe.functions.text import compact_text, percent_text
 from equiframe.operators.histogram import equal_width_bins
 from equiframe.operators.rank import top_rows
-from equiframe.plans.daily import DAILY_SERIES_SQL, daily_rows, daily_series
+from equiframe.plans.daily import DAILY_SERIES_SQL, current_rows, daily_rows, daily_series
 from equiframe.plans.fundamentals import FUNDAMENTALS_SQL, current_fundamentals
 from equiframe.plans.panel import COMPANY_YEAR_SQL, Bundle, build_bundle
 from equiframe.plans.periods import MONTHLY_RETURNS_SQL
@@ -177,7 +177,7 @@ def available_tickers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def return_histogram_job(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
-    return return_histogram(daily_rows(spark, source_dir), read_table(spark, source_dir, "ticker_labels"), year)
+    return return_histogram(current_rows(read_table(spark, source_dir, "quote_feed")), read_table(spark, source_dir, "ticker_labels"), year)
 
 
 def annual_comparison_job(spark: SparkSession, source_dir: str) -> DataFrame:
