@@ -5,17 +5,17 @@ ticker may carry a large share of all rows, and a window partitioned by ticker a
 whole series into one task. The series is therefore cut into chunks of about ``chunk_rows`` rows:
 
 1. Rows per ticker-day are counted (a partial aggregation), and a window over each ticker's days - one
-   row per trading day, a size the calendar bounds - gives every day its starting position. A chunk is
-   the run of days whose starting positions fall in the same block of ``chunk_rows``; an ordinary
-   ticker is a single chunk.
+   row per trading day, a size the calendar bounds - gives every day its starting position. Days whose
+   starting positions fall in the same block of ``chunk_rows`` share a chunk, and a day with more rows
+   than that is cut by ranges of permno; an ordinary ticker is a single chunk.
 2. Native window functions over (ticker, chunk), ordered by (date, permno), give running products,
-   peaks and the 20-row rolling volatility within the chunk.
-3. One summary row per chunk carries the exclusive prefix across chunks: the product of all earlier
-   rows, the greatest index value so far, the series' first price and the returns just before the
-   chunk (for the rolling window of the chunk's first 19 rows). The same is done per (chunk, year) for
-   the drawdown that restarts each calendar year.
+   peaks and the 20-row rolling volatility within the chunk. All of them share one sort.
+3. One row per chunk carries what came before it: the product of all earlier rows, the greatest index
+   value so far, the series' first price, the returns just before the chunk (for the rolling window of
+   its first 19 rows), and the product and peak of the calendar year that the chunk begins in.
 
-Joining those small carry tables back gives every row its exact running values.
+Joining that carry table back gives every row its exact running values. It has the key that the windows
+are partitioned by, so the daily rows are shuffled once after they are placed, however large it gets.
 """
 
 from __future__ import annotations
@@ -29,10 +29,9 @@ ROLLING_ROWS = 20
 PERIODS_PER_YEAR = 252
 PRICE_BASE = 100.0
 CHUNK_ROWS = 1 << 17
-
-
-def _nan() -> Column:
-    return F.lit(float("nan"))
+DAY_PIECES = 1 << 20    # chunk numbers leave room for this many pieces of one day
+CHUNK = ["ticker", "_chunk"]
+METRICS = ["normalized_price", "cumulative_return_index", "drawdown", "rolling_20d_volatility", "_year_drawdown", "_year_wealth"]
 
 
 def _carry(prefix: Column, local_max: Column, local_min: Column) -> Column:
@@ -40,97 +39,64 @@ def _carry(prefix: Column, local_max: Column, local_min: Column) -> Column:
     return F.when(prefix >= 0, prefix * local_max).otherwise(prefix * local_min)
 
 
-def _chunks(named: DataFrame, chunk_rows: int) -> DataFrame:
-    """(ticker, date, chunk, multi): days whose first position falls in the same block share a chunk;
-    ``multi`` marks tickers whose series spans more than one chunk."""
-    days = named.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
+def _placed(named: DataFrame, chunk_rows: int) -> DataFrame:
+    """Add ``_chunk``, ascending in series order, and ``_multi``: whether the ticker has several chunks."""
+    days = named.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_n"), F.min("permno").alias("_low"), F.max("permno").alias("_high"))
     before = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum("_n").over(before), F.lit(0))
-    chunked = days.select("ticker", "date", F.floor(start / F.lit(chunk_rows)).cast("long").alias("_chunk"))
-    return chunked.withColumn("_multi", F.max("_chunk").over(Window.partitionBy("ticker")) > 0)
-
-
-def _chunk_carries(located: DataFrame, halo: int) -> tuple[DataFrame, DataFrame]:
-    """Carry tables for tickers spanning several chunks: per chunk and per (chunk, year)."""
+    block = F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / F.lit(chunk_rows))
+    days = (days.select("ticker", "date", "_low", "_high", block.alias("_block"), F.ceil(F.col("_n") / F.lit(chunk_rows)).alias("_pieces"))
+            .withColumn("_multi", F.max(F.col("_block") + F.col("_pieces")).over(Window.partitionBy("ticker")) > 1))
+    share = (F.col("permno") - F.col("_low")) / (F.col("_high") - F.col("_low") + F.lit(1.0))
+    piece = F.when(F.col("_pieces") > 1, F.floor(share * F.col("_pieces"))).otherwise(0)
+    return (named.join(days, ["ticker", "date"], "inner")
+            .withColumn("_chunk", (F.col("_block") * F.lit(DAY_PIECES) + piece).cast("long"))
+            .drop("_low", "_high", "_block", "_pieces"))
+
+
+def _scanned(placed: DataFrame) -> DataFrame:
+    """Running values within each chunk, and within each calendar year of it."""
     r = F.col("daily_return")
-    order = [F.col("date"), F.col("permno")]
-    chunk = Window.partitionBy("ticker", "_chunk").orderBy(*order)
-    run = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    year = Window.partitionBy("ticker", "_chunk", "year").orderBy(*order)
-    year_run = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    year_whole = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    month = Window.partitionBy("ticker", "_chunk", "month").orderBy(*order)
-    month_whole = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     factor = F.coalesce(F.lit(1.0) + r, F.lit(1.0))
-    marked = F.coalesce(r, _nan())
-    q = F.product(factor).over(run)
-    scanned = (located
-               .withColumn("_pos", F.row_number().over(chunk) - 1)
-               .withColumn("_size", F.count(F.lit(1)).over(whole))
-               .withColumn("_qn", F.when(r.isNotNull(), q))
-               .withColumn("_chunk_growth", F.product(factor).over(whole))
-               .withColumn("_chunk_max_nn", F.max("_qn").over(whole))
-               .withColumn("_chunk_min_nn", F.min("_qn").over(whole))
-               .withColumn("_first_price", F.first("price").over(whole))
-               .withColumn("_edge", F.collect_list(
-                   F.when((F.col("_pos") < halo) | (F.col("_pos") >= F.col("_size") - halo),
-                          F.struct(F.col("_pos").alias("p"), marked.alias("v")))).over(whole))
-               .withColumn("_qy", F.product(factor).over(year_run))
-               .withColumn("_year_chunk_growth", F.product(factor).over(year_whole))
-               .withColumn("_year_chunk_max", F.max("_qy").over(year_whole))
-               .withColumn("_year_chunk_min", F.min("_qy").over(year_whole))
-               .withColumn("_year_chunk_n", F.count(r).over(year_whole))
-               .withColumn("_year_chunk_mean", F.avg(r).over(year_whole))
-               .withColumn("_year_chunk_var", F.var_pop(r).over(year_whole))
-               .withColumn("_year_pos", F.row_number().over(year))
-               .withColumn("_month_chunk_growth", F.product(factor).over(month_whole))
-               .withColumn("_month_pos", F.row_number().over(month)))
-
-    edge = F.transform(F.array_sort("_edge"), lambda e: e["v"])
-    width = F.least(F.col("_size"), F.lit(halo))
-    chunks = scanned.where(F.col("_pos") == 0).select(
-        "ticker", "_chunk", "_chunk_growth", "_chunk_max_nn", "_chunk_min_nn", "_first_price",
-        F.slice(edge, 1, width).alias("_head"),
-        F.slice(edge, F.greatest(F.size(edge) - width + 1, F.lit(1)), width).alias("_tail"))
-    hist = Window.partitionBy("ticker").orderBy("_chunk")
-    before = hist.rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.flatten(F.collect_list("_tail").over(hist.rowsBetween(-halo, -1)))
-    carries = (chunks
-               .withColumn("_p", F.coalesce(F.product("_chunk_growth").over(before), F.lit(1.0)))
-               .withColumn("_chunk_peak", _carry(F.col("_p"), F.col("_chunk_max_nn"), F.col("_chunk_min_nn")))
-               .select("ticker", "_chunk", "_p", "_head",
-                       F.max("_chunk_peak").over(before).alias("_peak_before"),
-                       F.first("_first_price").over(hist.rowsBetween(Window.unboundedPreceding, 0)).alias("_series_first"),
-                       F.slice(earlier, F.greatest(F.size(earlier) - F.lit(halo) + 1, F.lit(1)), halo).alias("_halo")))
-
-    years = scanned.where(F.col("_year_pos") == 1).select(
-        "ticker", "year", "_chunk", "_year_chunk_growth", "_year_chunk_max", "_year_chunk_min",
-        "_year_chunk_n", "_year_chunk_mean", "_year_chunk_var")
-    yhist = Window.partitionBy("ticker", "year").orderBy("_chunk")
-    ybefore = yhist.rowsBetween(Window.unboundedPreceding, -1)
-    yall = yhist.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Per-chunk count, mean and variance of the year's returns combine exactly (pairwise-update formula),
-    # summed in chunk order so the result does not depend on how partial results meet.
-    n_i, mean_i = F.col("_year_chunk_n"), F.col("_year_chunk_mean")
-    year_n = F.sum(n_i).over(yall)
-    year_mean = F.sum(F.when(n_i > 0, n_i * mean_i)).over(yall) / year_n
-    year_carries = (years
-                    .withColumn("_py", F.coalesce(F.product("_year_chunk_growth").over(ybefore), F.lit(1.0)))
-                    .withColumn("_year_peak", _carry(F.col("_py"), F.col("_year_chunk_max"), F.col("_year_chunk_min")))
-                    .withColumn("_ymean", F.when(year_n > 0, year_mean))
-                    .withColumn("_ym2", F.sum(F.when(n_i > 0, n_i * F.col("_year_chunk_var")
-                                                     + n_i * (mean_i - F.col("_ymean")) * (mean_i - F.col("_ymean"))))
-                                .over(yall))
-                    .select("ticker", "year", "_chunk", "_py", F.max("_year_peak").over(ybefore).alias("_peak_before_y"),
-                            F.col("_ymean").alias("_carried_year_mean"),
-                            F.when(year_n > 0, F.sqrt(F.col("_ym2") / year_n)).alias("_carried_year_sd")))
-    months = scanned.where(F.col("_month_pos") == 1).select("ticker", "month", "_chunk", "_month_chunk_growth")
-    month_carries = months.select(
-        "ticker", "month", "_chunk",
-        F.product("_month_chunk_growth").over(Window.partitionBy("ticker", "month").orderBy("_chunk").rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing)).alias("_carried_month_growth"))
-    return carries, year_carries, month_carries
+    run = Window.partitionBy(*CHUNK).orderBy("year", "date", "permno").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    year = Window.partitionBy(*CHUNK, "year").orderBy("date", "permno").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    present = F.when(r.isNotNull(), F.col("_q"))
+    return (placed
+            .withColumns({"_pos": F.row_number().over(run) - 1, "_q": F.product(factor).over(run), "_first": F.first("price").over(run)})
+            .withColumns({"_most": F.max(present).over(run), "_least": F.min(present).over(run)})
+            .withColumn("_year_q", F.product(factor).over(year))
+            .withColumns({"_year_most": F.max("_year_q").over(year), "_year_least": F.min("_year_q").over(year)}))
+
+
+def _carries(placed: DataFrame, halo: int) -> DataFrame:
+    """One row per chunk of tickers with several chunks: everything that its rows need from earlier chunks."""
+    scanned = _scanned(placed)
+    size = F.count(F.lit(1)).over(Window.partitionBy(*CHUNK))
+    value = F.struct(F.col("_pos").alias("pos"), F.coalesce("daily_return", F.lit(float("nan"))).alias("r"))
+    years = (scanned.withColumn("_size", size).groupBy(*CHUNK, "year")
+             .agg(F.max_by(F.struct("_q", "_most", "_least", "_first", "_year_q", "_year_most", "_year_least"), "_pos").alias("end"),
+                  F.collect_list(F.when(F.col("_pos") < halo, value)).alias("head"),
+                  F.collect_list(F.when(F.col("_pos") >= F.col("_size") - halo, value)).alias("tail")))
+    returns = {name: F.transform(F.array_sort(F.flatten(F.collect_list(name))), lambda v: v["r"]) for name in ("head", "tail")}
+    chunks = years.groupBy(*CHUNK).agg(F.max_by("end", "year").alias("end"), returns["head"].alias("_head"), returns["tail"].alias("tail"))
+
+    order = Window.partitionBy("ticker").orderBy("_chunk")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    growth = F.coalesce(F.product("end._q").over(before), F.lit(1.0))
+    earlier = F.flatten(F.collect_list("tail").over(order.rowsBetween(-halo, -1)))
+    whole = (chunks.withColumn("_p", growth)
+             .withColumn("peak", _carry(F.col("_p"), F.col("end._most"), F.col("end._least")))
+             .select(*CHUNK, "_p", "_head", F.max("peak").over(before).alias("_peak"),
+                     F.first("end._first").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_series_first"),
+                     F.slice(earlier, F.greatest(F.size(earlier) - F.lit(halo) + 1, F.lit(1)), halo).alias("_halo")))
+
+    # A chunk can only go on with the year that it begins in, so these are one row per chunk, too.
+    order = Window.partitionBy("ticker", "year").orderBy("_chunk")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    begun = (years.withColumn("_year_p", F.product("end._year_q").over(before))
+             .withColumn("peak", _carry(F.coalesce("_year_p", F.lit(1.0)), F.col("end._year_most"), F.col("end._year_least")))
+             .withColumn("_year_peak", F.max("peak").over(before)).where(F.col("_year_p").isNotNull())
+             .select(*CHUNK, F.col("year").alias("_begun_year"), "_year_p", "_year_peak"))
+    return whole.join(begun, CHUNK, "left")
 
 
 def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: int = PERIODS_PER_YEAR,
@@ -138,92 +104,46 @@ def series_metrics(rows: DataFrame, window_rows: int = ROLLING_ROWS, periods: in
     """Add the series metrics to rows with (ticker, date, permno, year, price, daily_return).
 
     Added columns: ``normalized_price``, ``cumulative_return_index``, ``drawdown``,
-    ``rolling_20d_volatility``, and helpers for the period roll-ups: ``_year_wealth`` (product of 1 + r
-    over the year's returns so far, a missing return counting as 0, multiplied in series order),
-    ``_year_drawdown`` (that wealth against its running peak), ``_year_mean`` and ``_year_sd`` (mean and
-    population standard deviation of the ticker-year's returns) and ``_month_growth`` (product of 1 + r
-    over the ticker-month). All are computed in series order, so repeated runs give identical bits.
+    ``rolling_20d_volatility``, and two for the yearly roll-ups: ``_year_wealth`` (product of 1 + r over
+    the year's returns so far, a missing return counting as 0) and ``_year_drawdown`` (that wealth against
+    its running peak). All are computed in series order, so repeated runs give identical bits.
     Rows with a null ticker belong to no series and get null metrics.
     """
-    if chunk_rows < window_rows:
-        raise ValueError("chunk_rows must be at least the rolling window length")
     halo = window_rows - 1
     r = F.col("daily_return")
-    named = rows.where(F.col("ticker").isNotNull())
-    unnamed = rows.where(F.col("ticker").isNull())
-    order = [F.col("date"), F.col("permno")]
-
-    located = named.join(_chunks(named, chunk_rows), ["ticker", "date"], "inner")
-    carries, year_carries, month_carries = _chunk_carries(located.where(F.col("_multi")), halo)
-
-    # Windows within each chunk; ``_multi`` is constant per ticker, so it splits nothing.
-    chunk = Window.partitionBy("ticker", "_chunk", "_multi").orderBy(*order)
-    run = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    year = Window.partitionBy("ticker", "_chunk", "_multi", "year").orderBy(*order)
-    year_run = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    year_whole = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    month_whole = Window.partitionBy("ticker", "_chunk", "_multi", "month").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    factor = F.coalesce(F.lit(1.0) + r, F.lit(1.0))
-    local = (located
-             .withColumn("_pos", F.row_number().over(chunk) - 1)
-             .withColumn("_q", F.product(factor).over(run))
-             .withColumn("_qn", F.when(r.isNotNull(), F.col("_q")))
-             .withColumn("_qmax_nn", F.max("_qn").over(run))
-             .withColumn("_qmin_nn", F.min("_qn").over(run))
-             .withColumn("_own_first", F.first("price").over(chunk.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("_sd20", F.stddev_pop(F.coalesce(r, _nan())).over(chunk.rowsBetween(-halo, Window.currentRow)))
-             .withColumn("_qy", F.product(factor).over(year_run))
-             .withColumn("_qymax", F.max("_qy").over(year_run))
-             .withColumn("_qymin", F.min("_qy").over(year_run))
-             .withColumn("_local_year_mean", F.avg(r).over(year_whole))
-             .withColumn("_local_year_sd", F.stddev_pop(r).over(year_whole))
-             .withColumn("_local_month_growth", F.product(factor).over(month_whole)))
-
-    # Single-chunk tickers have no carry rows: they start from a product of 1 and no earlier peak.
-    joined = (local.join(carries, ["ticker", "_chunk"], "left")
-              .join(year_carries, ["ticker", "year", "_chunk"], "left")
-              .join(month_carries, ["ticker", "month", "_chunk"], "left"))
-    p = F.coalesce(F.col("_p"), F.lit(1.0))
-    py = F.coalesce(F.col("_py"), F.lit(1.0))
-    index = F.when(r.isNotNull(), p * F.col("_q"))
-    peak = F.greatest(F.col("_peak_before"), _carry(p, F.col("_qmax_nn"), F.col("_qmin_nn")))
-    wealth_y = py * F.col("_qy")
-    peak_y = F.greatest(F.col("_peak_before_y"), _carry(py, F.col("_qymax"), F.col("_qymin")))
-    first_price = F.when(F.col("_multi"), F.col("_series_first")).otherwise(F.col("_own_first"))
+    placed = _placed(rows.where(F.col("ticker").isNotNull()), chunk_rows)
+    frame = Window.partitionBy(*CHUNK).orderBy("year", "date", "permno").rowsBetween(-halo, Window.currentRow)
+    local = _scanned(placed).withColumn("_sd", F.stddev_pop(F.coalesce(r, F.lit(float("nan")))).over(frame))
+    joined = local.join(_carries(placed.where("_multi"), halo), CHUNK, "left")
 
-    # The first rows of a later chunk take the rest of their 20-row window from the returns before it.
+    # Tickers with a single chunk have no carry row: they start from a product of 1 and no earlier peak.
+    p = F.coalesce("_p", F.lit(1.0))
+    index = F.when(r.isNotNull(), p * F.col("_q"))
+    peak = F.greatest(F.col("_peak"), _carry(p, F.col("_most"), F.col("_least")))
+    first_price = F.when(F.col("_multi"), F.col("_series_first")).otherwise(F.col("_first"))
+    begun = F.col("year") == F.col("_begun_year")
+    year_p = F.when(begun, F.col("_year_p")).otherwise(1.0)
+    wealth = year_p * F.col("_year_q")
+    year_peak = F.greatest(F.when(begun, F.col("_year_peak")), _carry(year_p, F.col("_year_most"), F.col("_year_least")))
+
+    # The first rows of a later chunk take the rest of their rolling window from the returns before it.
     pos = F.col("_pos")
-    n = float(window_rows)
     need = F.lit(halo) - pos
-    head_values = F.concat(F.slice("_halo", F.greatest(F.size("_halo") - need + 1, F.lit(1)), need),
-                           F.slice("_head", 1, pos + 1))
-    mean = F.aggregate(head_values, F.lit(0.0), lambda acc, x: acc + x) / F.lit(n)
-    variance = F.aggregate(head_values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / F.lit(n)
-    head_sd = F.when((F.size(head_values) == window_rows) & ~F.isnan(mean), F.sqrt(variance))
-    # From the chunk's 20th row on, the whole frame lies in the chunk; a missing return (NaN marker) makes
-    # the result NaN, read as undefined.
-    inner_sd = F.when(pos >= halo, F.nanvl(F.col("_sd20"), F.lit(None).cast("double")))
-    sd = F.when(F.col("_multi") & (F.col("_chunk") > 0) & (pos < halo), head_sd).otherwise(inner_sd)
-
-    enriched = (joined
-                .withColumn("normalized_price",
-                            F.when(first_price.isNotNull() & (first_price != 0),
-                                   F.col("price") / first_price * F.lit(base)))
-                .withColumn("cumulative_return_index", index)
-                .withColumn("drawdown", F.when(index.isNotNull() & peak.isNotNull() & (peak != 0),
-                                               index / peak - F.lit(1.0)))
-                .withColumn("rolling_20d_volatility", sd * F.lit(math.sqrt(periods)))
-                .withColumn("_year_drawdown", F.when(peak_y != 0, wealth_y / peak_y - F.lit(1.0)))
-                .withColumn("_year_wealth", wealth_y)
-                .withColumn("_year_mean", F.when(F.col("_multi"), F.col("_carried_year_mean"))
-                            .otherwise(F.col("_local_year_mean")))
-                .withColumn("_year_sd", F.when(F.col("_multi"), F.col("_carried_year_sd"))
-                            .otherwise(F.col("_local_year_sd")))
-                .withColumn("_month_growth", F.when(F.col("_multi"), F.col("_carried_month_growth"))
-                            .otherwise(F.col("_local_month_growth"))))
-
-    added = ["normalized_price", "cumulative_return_index", "drawdown", "rolling_20d_volatility", "_year_drawdown",
-             "_year_wealth", "_year_mean", "_year_sd", "_month_growth"]
-    nulls = unnamed.select(*rows.columns, *[F.lit(None).cast("double").alias(c) for c in added])
-    return enriched.select(*rows.columns, *added).unionByName(nulls)
+    values = F.concat(F.slice("_halo", F.greatest(F.size("_halo") - need + 1, F.lit(1)), need), F.slice("_head", 1, pos + 1))
+    mean = F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / F.lit(float(window_rows))
+    variance = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean)) / F.lit(float(window_rows))
+    across = F.when((F.size(values) == window_rows) & ~F.isnan(mean), F.sqrt(variance))
+    # Later rows have their whole window in the chunk; a missing return (NaN marker) makes the result undefined.
+    inside = F.when(pos >= halo, F.nanvl("_sd", F.lit(None).cast("double")))
+    deviation = F.when(F.col("_multi") & (pos < halo), across).otherwise(inside)
+
+    metrics = {
+        "normalized_price": F.when(first_price.isNotNull() & (first_price != 0), F.col("price") / first_price * F.lit(base)),
+        "cumulative_return_index": index,
+        "drawdown": F.when(index.isNotNull() & peak.isNotNull() & (peak != 0), index / peak - F.lit(1.0)),
+        "rolling_20d_volatility": deviation * F.lit(math.sqrt(periods)),
+        "_year_drawdown": F.when(year_peak != 0, wealth / year_peak - F.lit(1.0)),
+        "_year_wealth": wealth,
+    }
+    unnamed = rows.where(F.col("ticker").isNull()).select(*rows.columns, *[F.lit(None).cast("double").alias(c) for c in METRICS])
+    return joined.select(*rows.columns, *[metrics[c].alias(c) for c in METRICS]).unionByName(unnamed)

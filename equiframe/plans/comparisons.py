@@ -80,7 +80,7 @@ def performance_to(daily: DataFrame, ends: DataFrame) -> DataFrame:
     last = F.max_by("_year_wealth", F.struct("date", "permno"))
     return (scanned.groupBy("ticker")
             .agg(F.count(F.lit(1)).alias("trading_days"), (last - F.lit(1.0)).alias("cumulative_return"),
-                 (F.max("_year_sd") * F.lit(math.sqrt(252))).alias("annualized_volatility"), F.min("_year_drawdown").alias("max_drawdown"))
+                 (F.stddev_pop("daily_return") * F.lit(math.sqrt(252))).alias("annualized_volatility"), F.min("_year_drawdown").alias("max_drawdown"))
             .select("ticker.ticker", "ticker.end", "trading_days", "cumulative_return", "annualized_volatility", "max_drawdown"))
 
 

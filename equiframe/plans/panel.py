@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from equiframe import schemas
 from equiframe.config import cut_lineage
 from equiframe.operators.rank import dense_rank_desc
-from equiframe.plans.daily import daily_table, enrich_daily
+from equiframe.operators.series import series_metrics
+from equiframe.plans.daily import current_rows, daily_table
 from equiframe.plans.fundamentals import FUNDAMENTALS_SQL, clean_fundamentals
 from equiframe.plans.periods import YEARLY_SUMMARY_SQL, monthly_returns, yearly_summary
 from equiframe.sources.raw import RawTables, read_raw
@@ -52,7 +53,7 @@ class Bundle:
                  fundamentals: DataFrame | None = None, summary: DataFrame | None = None,
                  panel: DataFrame | None = None):
         self._raw = raw
-        self._frames = {"enriched": enriched, "daily": daily, "monthly": monthly, "fundamentals": fundamentals,
+        self._frames = {"rows": enriched, "enriched": enriched, "daily": daily, "monthly": monthly, "fundamentals": fundamentals,
                         "summary": summary, "company_years": panel, "panel": panel}
 
     def _get(self, name: str, build) -> DataFrame:
@@ -60,9 +61,14 @@ class Bundle:
             self._frames[name] = build()
         return self._frames[name]
 
+    @property
+    def rows(self) -> DataFrame:
+        """Parsed current security-days, with or without series metrics."""
+        return self._get("rows", lambda: current_rows(self._raw.quote_feed))
+
     @property
     def enriched(self) -> DataFrame:
-        return self._get("enriched", lambda: enrich_daily(self._raw.quote_feed))
+        return self._get("enriched", lambda: series_metrics(self.rows))
 
     @property
     def daily(self) -> DataFrame:
@@ -70,7 +76,7 @@ class Bundle:
 
     @property
     def monthly(self) -> DataFrame:
-        return self._get("monthly", lambda: monthly_returns(self.enriched))
+        return self._get("monthly", lambda: monthly_returns(self.rows))
 
     @property
     def fundamentals(self) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Both are partial aggregations over the enriched daily rows, so a heavily shared symbol is combined
 on the map side before its group is shuffled. Compounded returns are products of (1 + r), which stay
-exact for a total loss (r = -1) where a sum of logarithms would not. Order-sensitive floating values
-(compounded returns, mean and volatility of returns) are read from the series scan, which computes them
-in series order, so every run publishes identical bits and ranks can compare returns for equality.
+exact for a total loss (r = -1) where a sum of logarithms would not. The yearly compounded return is read
+from the series scan, which multiplies in series order, so that ranks can compare returns for equality.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from equiframe import schemas
 from equiframe.functions.calendar import month_label
-from equiframe.plans.daily import DAILY_SERIES_SQL, enrich_daily
+from equiframe.plans.daily import DAILY_SERIES_SQL, daily_rows, enrich_daily
 from equiframe.plans.fundamentals import attach_short_names
 from equiframe.sources.raw import read_table
 from equiframe.sources.store import replace_table
@@ -59,8 +58,8 @@ def yearly_summary(enriched: DataFrame, labels: DataFrame, periods: int = 252) -
                     _first_present("price").alias("start_price"),
                     _last_present("price").alias("end_price"),
                     (_last_present("_year_wealth") - F.lit(1.0)).alias("cumulative_return"),
-                    F.max("_year_mean").alias("average_daily_return"),
-                    F.max("_year_sd").alias("daily_return_volatility"),
+                    F.avg(r).alias("average_daily_return"),
+                    F.stddev_pop(r).alias("daily_return_volatility"),
                     (F.sum(F.when(r > 0, 1).otherwise(0)) / F.count(F.lit(1))).alias("positive_return_ratio"),
                     F.max(r).alias("best_day_return"),
                     F.min(r).alias("worst_day_return"),
@@ -71,15 +70,16 @@ def yearly_summary(enriched: DataFrame, labels: DataFrame, periods: int = 252) -
     return attach_short_names(summary, labels, "company_short_stock")
 
 
-def monthly_returns(enriched: DataFrame) -> DataFrame:
-    """One row per (ticker, month): compounded monthly return and mean price."""
+def monthly_returns(daily: DataFrame) -> DataFrame:
+    """One row per (ticker, month): compounded monthly return and mean price. Needs no series metrics."""
+    growth = F.product(F.lit(1.0) + F.col("daily_return"))
     return schemas.conform(
-        enriched.where(F.col("ticker").isNotNull())
+        daily.where(F.col("ticker").isNotNull())
         .groupBy("ticker", "month")
         .agg(_first_present("company_name").alias("company_name"),
              F.max("year").alias("year"),
              month_label(F.min("date")).alias("month_name"),
-             (F.max("_month_growth") - F.lit(1.0)).alias("monthly_return"),
+             (F.coalesce(growth, F.lit(1.0)) - F.lit(1.0)).alias("monthly_return"),
              _exact_mean("price").alias("avg_price")),
         schemas.MONTHLY_RETURNS)
 
@@ -92,8 +92,7 @@ def build_yearly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_monthly_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly returns and mean prices per ticker, stored as ``monthly_returns``."""
-    monthly = monthly_returns(enrich_daily(read_table(spark, source_dir, "quote_feed")))
-    return replace_table(spark, "monthly_returns", monthly, schemas.MONTHLY_RETURNS)
+    return replace_table(spark, "monthly_returns", monthly_returns(daily_rows(spark, source_dir)), schemas.MONTHLY_RETURNS)
 
 
 # Reference SQL (DuckDB) for the yearly summary, over the daily reference SQL. The drawdown restarts each

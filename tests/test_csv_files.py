@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from equiframe import schemas
 from equiframe.config import cut_lineage
 from equiframe.plans import panel
+from equiframe.plans.daily import enrich_daily
 from equiframe.plans.publish import CANONICAL_ORDER, publish_csv
 from equiframe.sources.csv_files import read_csv, write_csv
 from equiframe.sources.raw import RawTables, read_raw
@@ -72,7 +73,7 @@ def test_published_csv_tables_equal_the_built_ones(spark, data_root, scratch):
     raw = read_raw(spark, f"{data_root}/sf0.001")
     odd = F.when(F.col("permno") % 3 == 0, F.concat(F.lit(' "'), "comnam", F.lit('", \\\n '))).when(F.col("permno") % 3 == 1, "")
     raw = RawTables(raw.quote_feed.withColumn("comnam", odd), raw.annual_filings, raw.ticker_labels)
-    bundle = panel.build_bundle(raw, cut_lineage(panel.enrich_daily(raw.quote_feed)))
+    bundle = panel.build_bundle(raw, cut_lineage(enrich_daily(raw.quote_feed)))
     loaded = publish_csv(spark, raw, scratch).load()
     built = {"daily_stock_clean": bundle.daily, "monthly_returns": bundle.monthly, "fundamentals_clean": bundle.fundamentals,
              "company_year_panel": bundle.panel}

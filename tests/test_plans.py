@@ -4,6 +4,7 @@ import contextlib
 import io
 import re
 
+from equiframe.operators.series import series_metrics
 from equiframe.plans import daily, panel, requests
 from equiframe.sources.raw import read_raw
 
@@ -33,3 +34,22 @@ def test_flagship_and_requests_have_no_python(spark, data_root):
     for df in (panel.build_bundle(read_raw(spark, sf)).panel, requests.request_trend_series_job(spark, sf)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_daily_rows_are_shuffled_once_after_they_are_placed(spark, data_root):
+    """With every join by shuffle, the windows and the join with the carries use the same partitioning."""
+    rows = daily.current_rows(read_raw(spark, f"{data_root}/sf0.001").quote_feed)
+    saved = {key: spark.conf.get(key) for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        lines = [line.split() for line in series_metrics(rows)._jdf.queryExecution().executedPlan().toString().splitlines()]
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    text = [" ".join(line) for line in lines]
+    # The main branch is the first input of every join: follow it from the join with the carries down to the placement.
+    start = next(i for i, line in enumerate(text) if "SortMergeJoin" in line and "_chunk" in line and "LeftOuter" in line)
+    end = next(i for i, line in enumerate(text) if i > start and "SortMergeJoin" in line and "Inner" in line)
+    assert sum("Exchange hashpartitioning" in line for line in text[start:end]) == 1
+    assert sum(" Sort [" in line for line in text[start:end]) == 1

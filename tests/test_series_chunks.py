@@ -60,7 +60,7 @@ def _sequential(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out)
 
 
-@pytest.mark.parametrize("chunk_rows", [20, 33, 1 << 17])
+@pytest.mark.parametrize("chunk_rows", [3, 20, 33, 1 << 17])    # a day of the shared symbol has five rows
 def test_chunked_scan_matches_sequential_scan(spark, chunk_rows):
     rows = parse_quotes(current_quotes(_feed(spark)))
     got = series_metrics(rows, chunk_rows=chunk_rows).toPandas()
