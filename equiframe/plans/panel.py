@@ -40,6 +40,11 @@ def company_year_panel(summary: DataFrame, fundamentals: DataFrame) -> DataFrame
     return ranked(cut_lineage(company_years(summary, fundamentals)))
 
 
+def ticker_years(daily: DataFrame) -> DataFrame:
+    return (daily.where(F.col("ticker").isNotNull()).groupBy("ticker", "year")
+            .agg(F.min("date").alias("_first_date"), F.max("date").alias("_last_date")))
+
+
 class Bundle:
     """The four analytical tables of one build, plus the enriched daily rows and the yearly summary.
 
@@ -54,7 +59,7 @@ class Bundle:
                  panel: DataFrame | None = None):
         self._raw = raw
         self._frames = {"rows": enriched, "enriched": enriched, "daily": daily, "monthly": monthly, "fundamentals": fundamentals,
-                        "summary": summary, "company_years": panel, "panel": panel}
+                        "summary": summary, "spans": summary, "company_years": panel, "panel": panel}
 
     def _get(self, name: str, build) -> DataFrame:
         if self._frames[name] is None:
@@ -86,6 +91,11 @@ class Bundle:
     def summary(self) -> DataFrame:
         return self._get("summary", lambda: cut_lineage(yearly_summary(self.enriched, self._raw.ticker_labels)))
 
+    @property
+    def spans(self) -> DataFrame:
+        """First and last date of each traded ticker-year, stored: all that a selection of daily rows needs."""
+        return self._get("spans", lambda: cut_lineage(ticker_years(self.rows)))
+
     @property
     def company_years(self) -> DataFrame:
         """The panel's rows, stored, for jobs that don't need the ranks."""
