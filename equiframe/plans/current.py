@@ -21,13 +21,15 @@ __all__ = ["CURRENT_FILINGS_SQL", "CURRENT_QUOTES_SQL", "upsert_filings", "upser
 
 def upsert_quotes(spark: SparkSession, arrivals: DataFrame, state_dir: str, label="batch") -> DataFrame:
     tables = StreamTables(spark, state_dir)
-    merge_versions(tables.quotes, arrivals, schemas.QUOTE_KEY, label)
+    with tables.batch(label):
+        merge_versions(tables.quotes, arrivals, schemas.QUOTE_KEY, label)
     return tables.quotes.read()
 
 
 def upsert_filings(spark: SparkSession, arrivals: DataFrame, state_dir: str, label="batch") -> DataFrame:
     tables = StreamTables(spark, state_dir)
-    merge_versions(tables.filings, arrivals, schemas.FILING_KEY, label)
+    with tables.batch(label):
+        merge_versions(tables.filings, arrivals, schemas.FILING_KEY, label)
     return tables.filings.read()
 
 

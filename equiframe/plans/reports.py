@@ -44,8 +44,8 @@ def drawdown_series(daily: DataFrame, labels: DataFrame, year: int | None = None
     return labelled(_year(daily, year), labels).select("ticker", "date", "permno", "drawdown")
 
 
-def monthly_trend(monthly: DataFrame, labels: DataFrame, year: int = DEFAULT_SNAPSHOT_YEAR) -> DataFrame:
-    rows = labelled(monthly.where(F.col("year") == F.lit(year)), labels)
+def monthly_trend(monthly: DataFrame, labels: DataFrame, year: int | None = DEFAULT_SNAPSHOT_YEAR) -> DataFrame:
+    rows = labelled(_year(monthly, year), labels)
     return rows.select("ticker", month_start("month").alias("month_start"), "monthly_return")
 
 
@@ -225,6 +225,11 @@ WITH d AS ({DAILY_SERIES_SQL})
 SELECT ticker, date, permno, drawdown FROM d WHERE {_LABELLED}
 """
 
+LABELLED_MONTHS_SQL = f"""
+SELECT m.ticker, CAST(m.month || '-01' AS DATE) AS month_start, m.monthly_return
+FROM ({MONTHLY_RETURNS_SQL}) m WHERE m.ticker IN (SELECT ticker FROM ticker_labels)
+"""
+
 MONTHLY_TREND_SQL = f"""
 WITH m AS ({MONTHLY_RETURNS_SQL})
 SELECT ticker, CAST(month || '-01' AS DATE) AS month_start, monthly_return FROM m

@@ -9,7 +9,7 @@ Two layouts share this scheme:
 
 * :class:`TableSet` - several tables published together (one commit covers the whole set);
 * :class:`BucketedTable` - one table split into hash buckets, where an update rewrites only the buckets it
-  touches (used by incremental and streaming jobs).
+  touches (used by incremental and streaming jobs). Tables that share a :class:`CommitLog` change together.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from equiframe import schemas
 from equiframe.config import shared_dir
 from equiframe.sources.csv_files import read_csv, write_csv
 
 SET_COMMIT = schemas._fields("version string, table_name string, path string, row_count bigint, cutoff timestamp")
-BUCKET_COMMIT = schemas._fields("version string, bucket int, path string")
+BUCKET_COMMIT = schemas._fields("version string, table_name string, bucket int, path string")
 
 
 def new_version(label: str | int | None = None, after: str | None = None) -> str:
@@ -169,18 +169,57 @@ def bucket_of(cols: Sequence, buckets: int):
     return F.pmod(F.xxhash64(*exprs), F.lit(buckets)).cast("int")
 
 
+class CommitLog:
+    """Which folder holds each bucket of each table, for tables that change together.
+
+    Replaced buckets are pending until :meth:`commit` writes one small record for all of them. This object reads them at once;
+    others go on seeing the last commit. If a job stops before it commits, nothing has changed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.pending: dict[tuple[str, int], str] = {}
+
+    def current(self, table: str) -> dict[int, str]:
+        commits = _read_commits(self.spark, self.folder, BUCKET_COMMIT)
+        found = {}
+        if commits is not None:
+            latest = commits.where(F.col("table_name") == table).groupBy("bucket").agg(F.max_by("path", "version").alias("path"))
+            found = {row["bucket"]: row["path"] for row in latest.collect()}
+        found.update({bucket: path for (name, bucket), path in self.pending.items() if name == table})
+        return found
+
+    def rollback(self) -> None:
+        """Forget what an earlier, unfinished change has replaced."""
+        self.pending = {}
+
+    def commit(self, label: str | int | None = None) -> None:
+        if not self.pending:
+            return
+        version = new_version(label, last_version(self.spark, self.folder, BUCKET_COMMIT))
+        entries = [(version, table, bucket, path) for (table, bucket), path in self.pending.items()]
+        (self.spark.createDataFrame(entries, BUCKET_COMMIT).coalesce(1)
+         .write.mode("errorifexists").json(f"{self.folder}/{version}"))
+        self.pending = {}
+
+
 class BucketedTable:
     """One table in hash buckets under ``root``; an update replaces only the buckets it names.
 
-    ``key`` lists the columns (or a function returning expressions) whose hash picks the bucket.
+    ``key`` lists the columns (or a function returning expressions) whose hash picks the bucket. With a ``log`` of several
+    tables, updates count once that log is committed; otherwise each update is committed by itself.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key, buckets: int = 16, log: CommitLog | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.name = self.root.rsplit("/", 1)[-1]
         self.schema = schema
         self.key = key
         self.buckets = buckets
+        self.own_log = log is None
+        self.log = log or CommitLog(spark, f"{self.root}/_commits")
 
     def bucket(self):
         cols = self.key() if callable(self.key) else list(self.key)
@@ -189,16 +228,8 @@ class BucketedTable:
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", self.bucket())
 
-    def _current(self) -> dict[int, str]:
-        commits = _read_commits(self.spark, f"{self.root}/_commits", BUCKET_COMMIT)
-        if commits is None:
-            return {}
-        latest = (commits.groupBy("bucket").agg(F.max_by("path", "version").alias("path"))
-                  .where(F.col("path").isNotNull()))
-        return {r["bucket"]: r["path"] for r in latest.collect()}
-
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        current = self._current()
+        current = self.log.current(self.name)
         wanted = sorted(set(buckets) & set(current)) if buckets is not None else sorted(current)
         paths = [current[b] for b in wanted if current[b]]
         if not paths:
@@ -210,12 +241,13 @@ class BucketedTable:
         touched = sorted(set(touched))
         if not touched:
             return
-        version = new_version(label, last_version(self.spark, f"{self.root}/_commits", BUCKET_COMMIT))
-        folder = f"{self.root}/data/{version}"
-        data = rows.where(F.col("bucket").isin(touched))
+        folder = f"{self.root}/data/{new_version(label)}"
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        data.select(*columns, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
-        present = {r["bucket"] for r in data.select("bucket").distinct().collect()}
-        entries = [(version, b, f"{folder}/bucket={b}" if b in present else "") for b in touched]
-        (self.spark.createDataFrame(entries, BUCKET_COMMIT).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_commits/{version}"))
+        (rows.where(F.col("bucket").isin(touched)).select(*columns, "bucket")
+         .write.mode("errorifexists").partitionBy("bucket").parquet(folder))
+        # The written folders tell which buckets have rows; the rows themselves are not computed again.
+        stored = self.spark.read.schema(StructType([*self.schema.fields, StructField("bucket", IntegerType())])).parquet(folder)
+        present = {row["bucket"] for row in stored.select("bucket").distinct().collect()}
+        self.log.pending.update({(self.name, b): f"{folder}/bucket={b}" if b in present else "" for b in touched})
+        if self.own_log:
+            self.log.commit(label)
