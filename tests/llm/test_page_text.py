@@ -44,6 +44,33 @@ def test_names_that_only_mention_an_aside_keep_the_article(spark):
     assert set(texts(spark, pages).values()) == {"The article itself is short."}
 
 
+def test_common_layouts_keep_the_whole_article(spark):
+    """Each page stands alone on its host, beside a menu and a footer."""
+    long = "<p>" + "A sentence of the article. " * 40 + "</p>"
+    body = " ".join(("A sentence of the article. " * 40).split())
+    layouts = {
+        f"<article><h1>Title</h1><div class='content'>{long}</div></article>": f"Title\n{body}",
+        f"<div><p>Lead.</p><section>{long}</section></div>": f"Lead.\n{body}",
+        f"<div class='intro'><p>First part.</p></div><div class='text'>{long}</div>": f"First part.\n{body}",
+        f"<article><header><h1>Title</h1><p>By someone</p><nav><h2>Menu</h2></nav></header>{long}</article>": f"Title\n{body}",
+        f"<div>{long}<p class='advert'>Buy<p>End.</p><p class='cookie-notice'>We use cookies</p></div>": f"{body}\nEnd.",
+        f"<table><tr><td class='sidebar'><p>Links</p><ul><li>x</ul><td>{long}</td></tr></table>": body,
+        f"<ul><li class='promo'>Buy<li>One</ul><div>{long}</div>": f"One\n{body}",
+    }
+    frame = "<body><nav><a href=/>Menu</a></nav>%s<footer>Imprint</footer></body>"
+    got = texts(spark, [(f"http://h{i}.example/", frame % page) for i, page in enumerate(layouts)])
+    assert [got[i] for i in range(len(layouts))] == list(layouts.values())
+
+
+def test_a_page_with_its_article_elsewhere_ignores_the_agreed_path(spark):
+    usual = "<body><div class='text'><p>" + "Usual words. " * 20 + "</p></div></body>"
+    moved = "<body><div class='text'><p>See below.</p></div><div class='story'><p>" + "Moved words. " * 20 + "</p></div></body>"
+    noisy = "<body><div><p>Once only</p></div><div class='text'><p>" + "Usual words. " * 20 + "</p></div></body>"
+    got = texts(spark, [("http://a.example/", page) for page in [usual] * 4 + [moved, noisy]])
+    assert got[4] == "See below.\n" + ("Moved words. " * 20).strip()
+    assert got[5] == got[0] == ("Usual words. " * 20).strip()
+
+
 def test_whole_table_keeps_exactly_the_articles(spark, data_root):
     pages = read_table(spark, f"{data_root}/sf0.001", "pages").collect()
     got = {r["page_id"]: r for r in page_main_texts(spark, f"{data_root}/sf0.001").collect()}
