@@ -4,6 +4,9 @@ By the q-gram lemma, a copy of an item of m characters with at most k edits shar
 with the item, and all of them lie within k neighbouring diagonals. Each task looks up the q-grams of its texts in an index
 of the benchmark, counts hits in overlapping bands of diagonals, and aligns only the regions that reach that count. No text
 is shuffled. Texts are compared in lower case with single spaces, as UTF-8 bytes.
+
+Texts can repeat themselves, as dashed lines and tables do. A place is looked up only where its surroundings stand for the
+first time in the text, as later ones can hold nothing new.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equiframe.llm.rolling import RollingHash
 from equiframe.llm.shared import keep_rows, read_table
 
 Q = 12                          # bytes per q-gram
@@ -45,6 +49,7 @@ class Index:
         size = np.array([len(t) for t in self.items], np.int64)
         self.edits = np.maximum(np.minimum((size * EDIT_SHARE).astype(np.int64), (size - Q) // Q), 0)
         self.needed = size - Q + 1 - self.edits * Q
+        self.reach = int((size + self.edits).max(initial=0))    # no copy is longer
         grams = [_grams(t) for t in self.items]
         every = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(every, kind="stable")
@@ -64,6 +69,18 @@ class Index:
                 yield from ((first + t, item, edits) for t, item, edits in self._find(group))
                 group, size, first = [], 0, i + 1
 
+    def _new_places(self, data: bytes, where: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Which of the ascending places ``where`` have surroundings that their text (``begin`` to ``end``) has not had before.
+
+        The surroundings hold every copy that the place can be part of. The first of equal copies keeps all its places.
+        """
+        rolling = RollingHash()
+        rolling.read(np.frombuffer(data, np.uint8))
+        low, high = np.maximum(where - self.reach, begin), np.minimum(where + self.reach, end)
+        around = np.column_stack([begin, where - low, high - where, rolling.of(low, high).view(np.int64)])
+        _, first = np.unique(np.ascontiguousarray(around).view("V32").ravel(), return_index=True)
+        return np.sort(first)
+
     def _find(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
         # A line feed never occurs in plain texts, so no q-gram spans two of them.
         data = b"\n".join(texts)
@@ -75,21 +92,32 @@ class Index:
         where, low, count = where[count > 0], low[count > 0], count[count > 0]
         if not len(where):
             return
-        hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        item = self.item[hit]
         text = np.searchsorted(starts, where, "right") - 1
-        diagonal = np.repeat(where - starts[text], count) - self.place[hit]
+        new = self._new_places(data, where, starts[text], starts[text + 1] - 1)
+        where, low, count, text = where[new], low[new], count[new], text[new]
+        hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        item, place = self.item[hit], self.place[hit]
+        diagonal = np.repeat(where - starts[text], count) - place
         # Bands are two widths long and begin every width, so k neighbouring diagonals lie in one of them.
         band = np.floor_divide(diagonal, self.edits[item] + 1)
         text = np.repeat(text, count)
         regions = np.concatenate([np.column_stack([text, item, band]), np.column_stack([text, item, band - 1])])
-        found, hits = np.unique(regions, axis=0, return_counts=True)
+        found, region, hits = np.unique(regions, axis=0, return_inverse=True, return_counts=True)
+        # The lemma speaks of the item's q-grams: one that several places of the text match counts once.
+        likely = (hits >= self.needed[found[:, 1]])[region.ravel()]
+        pairs = np.unique(np.column_stack([region.ravel(), np.tile(place, 2)])[likely], axis=0)
+        hits = np.bincount(pairs[:, 0], minlength=len(found))
+        found = found[hits >= np.maximum(self.needed[found[:, 1]], 1)]
+        # Neighbouring bands are one region.
+        begins = np.ones(len(found), bool)
+        begins[1:] = (np.diff(found, axis=0) != [0, 0, 1]).any(1)
+        last = found[np.r_[begins[1:], True][:len(found)], 2]
         best: dict[tuple[int, int], int] = {}
-        for t, i, b in found[hits >= self.needed[found[:, 1]]].tolist():
+        for (t, i, b), end in zip(found[begins].tolist(), last.tolist()):
             edits = int(self.edits[i])
             if best.get((t, i)) == 0:
                 continue
-            distance = banded_distance(self.items[i], texts[t], b * (edits + 1) - edits, 4 * edits + 2)
+            distance = banded_distance(self.items[i], texts[t], b * (edits + 1) - edits, (end - b) * (edits + 1) + 4 * edits + 2)
             if distance <= edits and distance < best.get((t, i), edits + 1):
                 best[t, i] = distance
         yield from ((t, i, d) for (t, i), d in sorted(best.items()))

@@ -1,4 +1,5 @@
 import random
+import time
 
 from equiframe.llm import decontaminate
 from equiframe.llm.decontaminate import Index, banded_distance, benchmark_leaks, find_leaks, without_leaks
@@ -69,3 +70,43 @@ def test_short_items_count_in_bytes(spark):
     docs = spark.createDataFrame([(1, "前言。今天天气很好。后记。"), (2, "今天下雨。")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "今天天气很好"), (8, "下雨")], "item_id long, text string")
     assert [tuple(r) for r in find_leaks(docs, items).collect()] == [(1, 7, 0)]
+
+
+def nearest(item, text):
+    """Fewest edits between the item and any stretch of the text, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_search_matches_every_alignment():
+    """Texts that repeat lines, dashes and edited copies, against the full table of every item and text."""
+    draw = random.Random(8)
+    line = "| --- | ---------------------------------------- | total |"
+    items = [ITEM, f"sum of it {line} as said before", "-" * 60, "a row of marks " + "-=" * 30]
+    pieces = ["some other words ", "-" * 80 + "\n", line + "\n", "-=" * 25, "x" * 40]
+    texts = []
+    for n in range(60):
+        parts = draw.choices(pieces, k=draw.randrange(1, 6)) * draw.choice([1, 1, 3])
+        if n % 3:
+            copy = edited(draw.choice(items), draw.randrange(5), draw)
+            parts[draw.randrange(len(parts)):0] = [copy] * draw.choice([1, 2])
+        texts.append("".join(parts))
+    index = Index(list(range(len(items))), items)
+    plain = [decontaminate._plain(t) for t in texts]
+    want = {(t, i): d for t, text in enumerate(plain) for i, item in enumerate(index.items)
+            if (d := nearest(item, text)) <= index.edits[i]}
+    assert {(t, i): d for t, i, d in index.find(texts)} == want and len(want) > 30
+
+
+def test_long_dashed_texts_take_no_longer():
+    item = "Fill in the table below. " + "-" * 60 + " Which of the columns has the largest sum of all?"
+    text = ("-" * 80 + "\n") * 13_000      # about a megabyte
+    index = Index([1], [item])
+    start = time.perf_counter()
+    assert [t for t, _, _ in index.find([text, text + item])] == [1]
+    assert time.perf_counter() - start < 4      # for two texts, on a busy machine
