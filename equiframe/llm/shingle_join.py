@@ -30,7 +30,7 @@ from equiframe.llm.shared import read_table, stored
 
 WORDS = 5                   # words per shingle
 GROUPS = 64                 # hash groups of the count vectors
-LARGE, FINE = 1024, 1024    # sets of this size or more have count vectors of so many groups
+LARGE, FINE = 128, 1024     # sets of this size or more have count vectors of so many groups
 CHUNK_BYTES = 2_000_000     # text hashed at once
 SLOTS = 1 << 22             # table of frequent shingles
 WANTED_SLOTS = 1 << 21      # table of the sets that are needed again
@@ -92,20 +92,36 @@ def _identity(shingles: np.ndarray) -> int:
 
 
 def _counts(shingles: np.ndarray) -> bytes:
-    """A set's count vector: how many shingles fall into each hash group (of which large sets have more)."""
+    """A set's count vector: how many shingles fall into each hash group (of which large sets have more).
+
+    Counts take a byte each where they fit into it, and four bytes otherwise.
+    """
     groups = FINE if len(shingles) >= LARGE else GROUPS
     width = np.uint64(65 - groups.bit_length())
-    return np.bincount((shingles >> width).astype(np.int64), minlength=groups).astype("<i4").tobytes()
+    counts = np.bincount((shingles >> width).astype(np.int64), minlength=groups)
+    return counts.astype("u1" if counts.max() < 256 else "<i4").tobytes()
+
+
+def _vector(counts: bytes) -> np.ndarray:
+    """A count vector from its bytes; their number tells groups and width apart."""
+    return np.frombuffer(counts, "u1" if len(counts) in (GROUPS, FINE) else "<i4")
 
 
 def _points(counts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count vectors over ``GROUPS`` groups, those of large sets over ``FINE`` groups, and each one's row there (or -1)."""
-    vectors = [np.frombuffer(c, "<i4") for c in counts]
+    vectors = [_vector(c) for c in counts]
     large = [v for v in vectors if len(v) == FINE]
-    coarse = np.array([v if len(v) == GROUPS else v.reshape(GROUPS, -1).sum(1) for v in vectors], np.int64)
     is_large = np.array([len(v) == FINE for v in vectors], bool)
-    return (coarse.reshape(len(vectors), GROUPS), np.array(large, np.int64).reshape(len(large), FINE),
-            np.where(is_large, np.cumsum(is_large) - 1, -1))
+    fine = np.array(large, np.int32 if any(v.itemsize > 1 for v in large) else np.uint8).reshape(len(large), FINE)
+    coarse = np.zeros((len(vectors), GROUPS), np.int64)
+    coarse[is_large] = fine.reshape(len(large), GROUPS, FINE // GROUPS).sum(2)
+    coarse[~is_large] = np.array([v for v in vectors if len(v) != FINE], np.int64).reshape(-1, GROUPS)
+    return coarse, fine, np.where(is_large, np.cumsum(is_large) - 1, -1)
+
+
+def _fine_overlap(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Summed minima of count vectors, row by row."""
+    return np.minimum(x, y).sum(1, dtype=np.int64)
 
 
 def shingle_sets(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -209,7 +225,7 @@ def _bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         needed = 4 * (x.sum(1) + y.sum(1))
         fits = 9 * np.minimum(x, y).sum(1) >= needed
         both = np.flatnonzero(fits & (at_x >= 0) & (at_y >= 0))
-        fits[both] = 9 * np.minimum(fine_x[at_x[both]], fine_y[at_y[both]]).sum(1) >= needed[both]
+        fits[both] = 9 * _fine_overlap(fine_x[at_x[both]], fine_y[at_y[both]]) >= needed[both]
         yield batch.loc[fits, ["a", "b"]]
 
 
@@ -279,8 +295,13 @@ class CountTree:
         return 9 * int(np.minimum(self.top, other.top).sum()) >= 4 * (self.least + other.least)
 
 
-def close_pairs(points: np.ndarray, family: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of different families whose count vectors allow a similarity of 0.8."""
+def close_pairs(points: np.ndarray, family: np.ndarray, fine: np.ndarray | None = None,
+                at: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+    """Pairs of different families whose count vectors allow a similarity of 0.8.
+
+    Points that have a row ``at`` (not -1) among the vectors over ``FINE`` groups are held to these as well.
+    """
+    at = np.full(len(points), -1) if at is None else at
     size = points.sum(1)
     root = CountTree(points, np.arange(len(points)))
     stack = [(root, root)]
@@ -299,9 +320,15 @@ def close_pairs(points: np.ndarray, family: np.ndarray) -> Iterator[tuple[int, i
             x, y = one.members, two.members
             shared = np.minimum(points[x][:, None], points[y][None]).sum(2)
             fits = (9 * shared >= 4 * (size[x][:, None] + size[y][None])) & (family[x][:, None] != family[y][None])
-            for i, j in zip(*np.nonzero(fits)):
-                if one is not two or i < j:
-                    yield x[i], y[j]
+            if one is two:
+                fits = np.triu(fits, 1)
+            i, j = np.nonzero(fits)
+            i, j = x[i], y[j]
+            keep = (at[i] < 0) | (at[j] < 0)
+            if not keep.all():
+                both = np.flatnonzero(~keep)
+                keep[both] = 9 * _fine_overlap(fine[at[i[both]]], fine[at[j[both]]]) >= 4 * (size[i[both]] + size[j[both]])
+            yield from zip(i[keep].tolist(), j[keep].tolist())
 
 
 def _tree_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -314,13 +341,11 @@ def _tree_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for _, meeting in rows.groupby(["shingle", "pivot"], sort=False):
         points, fine, at = _points(meeting["counts"])
         nodes = meeting["node"].to_numpy()
-        for i, j in close_pairs(points, meeting["family"].to_numpy()):
-            if at[i] < 0 or at[j] < 0 or (9 * np.minimum(fine[at[i]], fine[at[j]]).sum()
-                                          >= 4 * (points[i].sum() + points[j].sum())):
-                found.add((int(min(nodes[i], nodes[j])), int(max(nodes[i], nodes[j]))))
-                if len(found) >= PAIRS:
-                    yield pd.DataFrame(sorted(found), columns=["a", "b"])
-                    found.clear()
+        for i, j in close_pairs(points, meeting["family"].to_numpy(), fine, at):
+            found.add((int(min(nodes[i], nodes[j])), int(max(nodes[i], nodes[j]))))
+            if len(found) >= PAIRS:
+                yield pd.DataFrame(sorted(found), columns=["a", "b"])
+                found.clear()
     if found:
         yield pd.DataFrame(sorted(found), columns=["a", "b"])
 
