@@ -37,7 +37,7 @@ WANTED_SLOTS = 1 << 21      # table of the sets that are needed again
 LEAF = 24                   # points in a leaf of the tree
 BLOCK = 4_000               # sets in a block of those that meet in one shingle
 PAIRS = 200_000             # pairs that a task holds before it passes them on
-PARTNERS = 8                # sets that each set is paired with before the search by tree
+PARTNERS = 16               # sets that each set is paired with before the search by tree
 
 _PLACE = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, WORDS + 1, np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
