@@ -71,6 +71,14 @@ def average_rank(df: DataFrame, by: Sequence[str], value: str, name: str, bucket
     return _attached(df, ranks, by, value, F.col("_before") + (F.col("_n") + 1) / F.lit(2.0), name)
 
 
+def count_below(df: DataFrame, by: Sequence[str], value: str, name: str, buckets: int = 64, accuracy: int = 10000) -> DataFrame:
+    """Add ``name``: how many rows of the group have a lower ``value``; null where the value is null."""
+    by = list(by)
+    values = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = _with_earlier(values, by, value, False, buckets, accuracy)
+    return _attached(df, ranks, by, value, F.col("_before"), name)
+
+
 def top_rows(df: DataFrame, by: Sequence[str], value: str, lowest: bool = False) -> DataFrame:
     """Rows whose ``value`` equals the greatest (or least) non-null value of their group, ties included.
 

@@ -30,16 +30,20 @@ CORRELATIONS = schemas._fields(
 
 # ---- the market ----------------------------------------------------------------------------------
 
+def market_returns(daily: DataFrame) -> DataFrame:
+    """The market's return of each date as ``_market``: the mean of all returns of that date."""
+    return daily.where(F.col("daily_return").isNotNull()).groupBy("date").agg(F.avg("daily_return").alias("_market"))
+
+
 def market_comparison(daily: DataFrame) -> DataFrame:
     """Each ticker-year's return beside the market's over the same days, and its beta.
 
-    The market return of a date is the mean of all returns of that date. Rows meet their date's market return first; then
-    each (ticker, date) becomes one row, so that shared tickers count a date once, and these are added up by year.
+    Rows meet their date's market return first; then each (ticker, date) becomes one row, so that shared tickers count a
+    date once, and these are added up by year.
     """
     r, m, n = F.col("daily_return"), F.col("_market"), F.col("_n")
-    market = daily.where(r.isNotNull()).groupBy("date").agg(F.avg(r).alias("_market"))
     # One row per trading date: the calendar bounds this table, whatever the size of the feed.
-    paired = daily.where(F.col("ticker").isNotNull()).join(F.broadcast(market), "date", "left")
+    paired = daily.where(F.col("ticker").isNotNull()).join(F.broadcast(market_returns(daily)), "date", "left")
     days = (paired.groupBy("ticker", "year", "date")
             .agg(F.count(r).alias("_n"), F.sum(r).alias("_sum"), F.product(F.lit(1.0) + r).alias("_growth"),
                  F.max("_market").alias("_market")))

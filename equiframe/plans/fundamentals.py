@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,9 +48,9 @@ def clean_fundamentals(filings: DataFrame, labels: DataFrame) -> DataFrame:
     return standard_fundamentals(current_filings(filings), labels)
 
 
-def standard_fundamentals(current: DataFrame, labels: DataFrame) -> DataFrame:
-    """Current filings -> the sixteen-column fundamentals table."""
-    parsed = current.where(is_standard()).select(
+def filing_ratios(filings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Standard filings with parsed amounts and their ratios; the columns ``keep`` stay as they are."""
+    parsed = filings.where(is_standard()).select(
         F.col("tic").alias("ticker"),
         F.col("conm").alias("company_name"),
         F.col("datadate").alias("fiscal_date"),
@@ -57,15 +58,20 @@ def standard_fundamentals(current: DataFrame, labels: DataFrame) -> DataFrame:
         parse_digits("gvkey").alias("gvkey"),
         F.col("fyr").cast("int").alias("fiscal_year_end_month"),
         *[parse_decimal(raw).alias(clean) for raw, clean in AMOUNTS],
+        *keep,
     )
-    ratios = parsed.select(
+    return parsed.select(
         "*",
         safe_ratio("total_liabilities", "total_assets").alias("leverage_ratio"),
         safe_ratio("net_income", "total_assets").alias("roa"),
         safe_ratio("net_income", "sales").alias("net_profit_margin"),
         safe_ratio("sales", "total_assets").alias("asset_turnover"),
     )
-    return schemas.conform(attach_short_names(ratios, labels), schemas.FUNDAMENTALS)
+
+
+def standard_fundamentals(current: DataFrame, labels: DataFrame) -> DataFrame:
+    """Current filings -> the sixteen-column fundamentals table."""
+    return schemas.conform(attach_short_names(filing_ratios(current), labels), schemas.FUNDAMENTALS)
 
 
 def current_fundamentals(spark: SparkSession, source_dir: str) -> DataFrame:
