@@ -20,7 +20,6 @@ from equiframe.llm.shared import read_table, stored
 
 LEARN_DOCUMENTS = 5_000     # documents that the trigram model learns from, besides those of rare languages
 LEARN_EACH = 100            # documents that it learns from per language at least, where there are so many
-LANGUAGES = 200             # most frequent languages told apart at most
 SLOTS = 1 << 16             # table of trigrams
 TRUST = 0.1                 # weight of one trigram; neighbouring trigrams say nearly the same
 SMOOTHING = 5.0             # pages that a broader prior counts for
@@ -37,8 +36,9 @@ def learn_trigrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> t
     """The languages, and the log-probability of every trigram slot in each of them (slots x languages)."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     place = F.xxhash64(text)
+    # One row per language code.
     found = (known.groupBy(F.lower(lang).alias("lang")).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
-             .orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect())
+             .collect())
     names = sorted(r["lang"] for r in found)
     if not names:
         return names, np.full((SLOTS, 0), 0.5)
@@ -60,7 +60,7 @@ def learn_trigrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> t
             yield pd.DataFrame({"lang": name, "slot": slots, "n": n[slots]})
 
     rows = (chosen.select(F.lower(lang).alias("lang"), F.col(text).alias("text")).mapInPandas(count, "lang string, slot int, n long")
-            .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())     # at most LANGUAGES x SLOTS rows
+            .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())     # at most SLOTS rows per language
     counts = np.full((SLOTS, len(names)), 0.5)
     counts[rows["slot"].to_numpy(np.int64), [names.index(n) for n in rows["lang"]]] += rows["n"].to_numpy(float)
     return names, np.log(counts / counts.sum(0))
@@ -93,7 +93,8 @@ def identify(pages: DataFrame, known: DataFrame, key: str = "page_id", url: str
 
     host = host_of(F.col(url))
     named = F.array(*[F.lit(n) for n in names])
-    declared = F.lower(F.regexp_extract(F.coalesce(html, F.lit("")), r"(?i)<html[^>]{0,500}?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    tag = F.regexp_extract(F.coalesce(html, F.lit("")), r"(?i)<html\b[^>]*", 0)
+    declared = F.lower(F.regexp_extract(tag, r"(?i)\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
     path = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?i)://[^/]*/([a-z]{2})(?:[/?#]|$)", 1))
     addressed = F.when(path != "", path).otherwise(F.regexp_extract(host, r"\.([a-z]{2})$", 1))
     kind = pages.schema[key].dataType.simpleString()

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from equiframe.llm.shared import keep_rows, read_table, stored
 
 LEARN_DOCUMENTS = 20_000    # labelled documents that the model learns from at most
-LEARN_TERMS = 50_000        # scored terms at most
 PRIOR = 0.5                 # weight of the prior, in documents per term
 STEMS = (4, 5, 6)           # lengths of word beginnings that stand for words not seen before
 _WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
@@ -143,9 +142,8 @@ def _learn_terms(sample: DataFrame, n_toxic: int, n_other: int) -> Model:
                     .groupBy("word").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")), "toxic-words")
     share = n_toxic / (n_toxic + n_other)
     likely = (F.col("toxic") >= 3) & (F.col("toxic") > 2 * share * F.col("other"))
-    top = (F.desc(F.col("toxic") - share * F.col("other")), "term")
-    words = _telling(counts.withColumnRenamed("word", "term").where(likely).orderBy(*top).limit(LEARN_TERMS).toPandas(),
-                     share, counts.count())
+    # The sample bounds the words, so all that tell something are gathered.
+    words = _telling(counts.withColumnRenamed("word", "term").where(likely).toPandas(), share, counts.count())
 
     # A beginning stands for unseen words when many different words with it occur in toxic documents only.
     beginnings = counts.select("word", (F.col("other") <= F.col("toxic") * 0.25).cast("int").alias("toxic"), F.explode(
@@ -156,13 +154,13 @@ def _learn_terms(sample: DataFrame, n_toxic: int, n_other: int) -> Model:
     if not total["t"] or not total["o"]:
         return Model(words)
     share = total["t"] / (total["t"] + total["o"])
-    stems = _telling(kinds.where(likely).orderBy(*top).limit(LEARN_TERMS).toPandas(), share, total["n"])
+    stems = _telling(kinds.where(likely).toPandas(), share, total["n"])
     if not stems:
         return Model(words)
     # Known harmless words that begin like toxic ones.
     known = counts.sparkSession.createDataFrame([(t,) for t in stems], "term string")
     harmless = beginnings.where("toxic = 0").join(known, "term", "left_semi").select("word").distinct()
-    return Model(words, stems, frozenset(r["word"] for r in harmless.orderBy("word").limit(LEARN_TERMS).collect()))
+    return Model(words, stems, frozenset(r["word"] for r in harmless.collect()))
 
 
 def _best(model: Model, text: str) -> tuple[float, int]:

@@ -26,6 +26,20 @@ def test_rare_languages_are_learnt_from_a_large_table(spark, monkeypatch):
     assert all(np.ptp(column) > 0 for column in table.T)
 
 
+def test_every_language_is_known(spark):
+    # Made-up language codes and texts.
+    codes = [f"{a}{b}" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
+    names, table = learn_trigrams(spark.createDataFrame([(f"{c} {c * 3}", c) for c in codes], "text string, lang string"))
+    assert names == codes and table.shape[1] == 256
+
+
+def test_declared_language_behind_long_attributes(spark):
+    known = spark.createDataFrame([("lo mi na " * 30, "aa"), ("kerst zwop " * 30, "bb")], "text string, lang string")
+    html = [f'<html class="{"x" * 2000}" lang="bb"><p>lo', '<html class="x"><p lang="bb">lo']
+    rows = identify(spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id long, url string, html string"), known)
+    assert {r["page_id"]: r["declared"] for r in rows.collect()} == {0: "bb", 1: None}
+
+
 def test_odd_pages(spark):
     # Texts in made-up "languages" of few words each.
     known = spark.createDataFrame([("lo mi na " * 30, "aa"), ("kerst zwop " * 30, "bb"), (None, "cc"), ("x", None)],
