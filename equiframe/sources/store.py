@@ -7,7 +7,8 @@ older versions stay until an operator prunes them.
 
 Two layouts share this scheme:
 
-* :class:`TableSet` - several tables published together (one commit covers the whole set);
+* :class:`TableSet` - several tables published together (one commit covers the whole set); an update can keep the
+  files of earlier years;
 * :class:`BucketedTable` - one table split into hash buckets, where an update rewrites only the buckets it
   touches (used by incremental and streaming jobs). Tables that share a :class:`CommitLog` change together.
 """
@@ -27,7 +28,8 @@ from equiframe import schemas
 from equiframe.config import shared_dir
 from equiframe.sources.csv_files import read_csv, write_csv
 
-SET_COMMIT = schemas._fields("version string, table_name string, path string, row_count bigint, cutoff timestamp")
+# Rows of ``path`` count up to the year before ``before_year``; all do if it is null.
+SET_COMMIT = schemas._fields("version string, table_name string, path string, before_year int, row_count bigint, cutoff timestamp")
 BUCKET_COMMIT = schemas._fields("version string, table_name string, bucket int, path string")
 
 
@@ -91,22 +93,45 @@ class TableSet:
         else:
             rows.write.mode("errorifexists").partitionBy(*parts).parquet(path)
 
-    def _read(self, name: str, path: str) -> DataFrame:
+    def _read(self, name: str, path: str, before_year: int | None = None) -> DataFrame:
         schema = self.tables[name]
         if self.csv_order is not None:
-            return read_csv(self.spark, path, schema)
-        return schemas.conform(self.spark.read.schema(schema).parquet(path), schema)
+            rows = read_csv(self.spark, path, schema)
+        else:
+            rows = schemas.conform(self.spark.read.schema(schema).parquet(path), schema)
+        return rows if before_year is None else rows.where(F.col("year") < before_year)
+
+    def _kept(self, name: str, first_year: int | None) -> list[tuple]:
+        """(path, before_year, row_count) of the stored files that still count when all years from ``first_year`` on are replaced."""
+        entries = [r for r in self.latest() or [] if r["table_name"] == name]
+        if first_year is None:
+            return [(r["path"], r["before_year"], r["row_count"]) for r in entries]
+        limits = [(r["path"], min(first_year, r["before_year"] or first_year)) for r in entries]
+        kept = [(path, before, self._read(name, path, before).count()) for path, before in limits]
+        return [entry for entry in kept if entry[2]]
 
     def publish(self, frames: dict[str, DataFrame], cutoff: dt.datetime | None = None,
-                partition_by: dict[str, Sequence[str]] | None = None) -> DataFrame:
-        """Write every table to a new version folder, then commit the set. Returns (table_name, row_count)."""
+                partition_by: dict[str, Sequence[str]] | None = None, first_years: dict[str, int | None] | None = None) -> DataFrame:
+        """Write every table to a new version folder, then commit the set. Returns (table_name, row_count).
+
+        For tables named in ``first_years``, only rows from that year on are written, and the stored files go on serving earlier
+        years; None there keeps the table as it is.
+        """
         version = new_version(after=last_version(self.spark, f"{self.root}/_commits", SET_COMMIT))
+        first_years = first_years or {}
         rows = []
         for name in self.tables:
+            frame = frames[name]
+            if name in first_years:
+                first = first_years[name]
+                rows += [(version, name, *entry, cutoff) for entry in self._kept(name, first)]
+                if first is None:
+                    continue
+                # Rows without a year are always written anew.
+                frame = frame.where(F.coalesce(F.col("year") >= first, F.lit(True)))
             path = f"{self.root}/{name}/{version}"
-            self._write(name, frames[name], path, (partition_by or {}).get(name, ()))
-            count = self._read(name, path).count()
-            rows.append((version, name, path, count, cutoff))
+            self._write(name, frame, path, (partition_by or {}).get(name, ()))
+            rows.append((version, name, path, None, self._read(name, path).count(), cutoff))
         commit = self.spark.createDataFrame(rows, SET_COMMIT)
         # Whole microseconds: a shortened cutoff would make the next refresh start over.
         (commit.coalesce(1).write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -139,7 +164,11 @@ class TableSet:
         rows = self.latest()
         if rows is None:
             raise IncompleteTableError(f"no complete published table set under {self.root}")
-        return {r["table_name"]: self._read(r["table_name"], r["path"]) for r in rows}
+        found: dict[str, DataFrame] = {}
+        for r in rows:
+            name, part = r["table_name"], self._read(r["table_name"], r["path"], r["before_year"])
+            found[name] = found[name].unionByName(part) if name in found else part
+        return found
 
     def counts(self) -> DataFrame:
         """(table_name, row_count) of the latest complete set, counted from the stored files."""
