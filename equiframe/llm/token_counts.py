@@ -1,9 +1,9 @@
 """Token counts by a byte-level BPE tokenizer without tokenizing every word again.
 
 A text is cut at single spaces between words; the tokenizer never merges across these places, so the counts of the
-words add up. The token counts of the most frequent words of the corpus are broadcast; other words are encoded once
-per worker and kept in a bounded cache. Words never leave the task that read them: the first pass sends only bounded
-lists of frequent words.
+words add up. The token counts of frequent words are broadcast; other words are encoded once per worker and kept in a
+bounded cache, so words never leave the task that read them. Which words are frequent is learnt from a bounded sample of
+texts: the counts are exact with any list.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ WORD_START = re.compile(r" (?=\S)(?<!\s )")
 
 SPACE_BYTE = "\u0120"       # how byte-level vocabularies write a space
 FREQUENT_WORDS = 50_000     # words whose counts are broadcast
+SAMPLE_TEXTS = 20_000       # texts, on average, that the frequent words are learnt from
 TASK_WORDS = 200_000        # words that a task counts at once before it drops the rarest half
 CACHED_WORDS = 400_000      # words that a worker keeps, with the broadcast ones
 KEPT_CHARS = 64             # longer words are encoded each time, so that the cache stays small
@@ -100,9 +101,9 @@ def _worker_counter(shared: Broadcast) -> WordCounter:
 
 
 def frequent_words(docs: DataFrame, text: str, limit: int = FREQUENT_WORDS) -> list[str]:
-    """The most frequent words that follow a space, over all texts (counts of rare ones are lower bounds).
+    """The most frequent words that follow a space, in a sample of about ``SAMPLE_TEXTS`` texts.
 
-    Each task counts all its words and sends at most ``limit`` of them.
+    The sample bounds the words that are counted, whatever the size of the corpus.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
@@ -116,7 +117,8 @@ def frequent_words(docs: DataFrame, text: str, limit: int = FREQUENT_WORDS) -> l
         if top:
             yield pd.DataFrame(top, columns=["word", "n"])
 
-    counted = (docs.select(F.coalesce(text, F.lit("")).alias("text"))
+    share = min(1.0, SAMPLE_TEXTS / max(docs.count(), 1))
+    counted = (docs.select(F.coalesce(text, F.lit("")).alias("text")).sample(share, seed=0)
                .mapInPandas(count, "word string, n long")
                .groupBy("word").agg(F.sum("n").alias("n")))
     return [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(limit).collect()]

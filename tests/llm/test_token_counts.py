@@ -2,8 +2,9 @@ import os
 
 from tokenizers import Tokenizer
 
+from equiframe.llm import token_counts
 from equiframe.llm.shared import read_table
-from equiframe.llm.token_counts import count_tokens, document_token_counts
+from equiframe.llm.token_counts import count_tokens, document_token_counts, frequent_words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", None, "plain words", "  two  spaces   and\n\n\nlines \t\n", "it's we'll DON'T 's", "<|endoftext|>",
@@ -32,5 +33,15 @@ def test_whole_table_matches_the_tokenizer(spark, data_root):
     assert all(r["over_limit"] == (r["n_tokens"] > 512) for r in got)
 
 
+def test_counts_do_not_depend_on_the_sample(spark, monkeypatch):
+    texts = [f"word{i} the of word{i % 7} end" for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(token_counts, "SAMPLE_TEXTS", 20)
+    words = frequent_words(docs, "text")
+    assert {"the", "of", "end"} <= set(words) and len(words) < 100
+    got = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs, PATH).collect()}
+    assert got == dict(enumerate(library_counts(texts)))
+
+
 def test_empty_table(spark):
     assert count_tokens(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
