@@ -120,7 +120,7 @@ def frequent_words(docs: DataFrame, text: str, limit: int = FREQUENT_WORDS) -> l
     share = min(1.0, SAMPLE_TEXTS / max(docs.count(), 1))
     counted = (docs.select(F.coalesce(text, F.lit("")).alias("text")).sample(share, seed=0)
                .mapInPandas(count, "word string, n long")
-               .groupBy("word").agg(F.sum("n").alias("n")))
+               .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
     return [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(limit).collect()]
 
 
