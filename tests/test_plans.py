@@ -53,3 +53,9 @@ def test_daily_rows_are_shuffled_once_after_they_are_placed(spark, data_root):
     end = next(i for i, line in enumerate(text) if i > start and "SortMergeJoin" in line and "Inner" in line)
     assert sum("Exchange hashpartitioning" in line for line in text[start:end]) == 1
     assert sum(" Sort [" in line for line in text[start:end]) == 1
+
+
+def test_rows_of_ordinary_series_are_not_shuffled_by_day(spark, data_root):
+    """Only series of several chunks are placed by their days, and the planner knows how few these are."""
+    rows = daily.current_rows(read_raw(spark, f"{data_root}/sf0.001").quote_feed)
+    assert not re.search(r"hashpartitioning\(ticker#\d+, date#\d+", _plan(series_metrics(rows)))
