@@ -9,9 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from equiframe.operators.series import series_metrics
-from equiframe.plans.daily import current_quotes, parse_quotes
+from equiframe.config import cut_lineage
+from equiframe.operators.series import own_series_metrics, series_metrics
+from equiframe.plans.daily import current_quotes, current_rows, enrich_daily, parse_quotes, sharing_securities
 from tests.conftest import quote_rows
+from tests.helpers import rows_of, same_rows
 
 
 def _feed(spark):
@@ -75,3 +77,18 @@ def test_chunked_scan_matches_sequential_scan(spark, chunk_rows):
         assert np.allclose(a[ok], b[ok], rtol=1e-9, atol=1e-12), mine
     unnamed = got[got.ticker.isna()]
     assert len(unnamed) > 0 and unnamed.cumulative_return_index.isna().all()
+
+
+def test_securities_with_their_own_tickers_are_shuffled_once(spark):
+    """Made-up feed: securities 1 and 2 share a ticker, 2 had another one before; 3 is alone, once without a ticker."""
+    days = [f"2020-{month:02d}-{day:02d}" for month in range(1, 5) for day in range(1, 12)]
+    feed = [(ticker, day, str(10 + i % 7), None if i == 30 else str((i * 7 % 11 - 5) / 100), permno)
+            for i, day in enumerate(days) for permno, ticker in ((1, "AB"), (2, "AB" if i > 20 else "B"), (3, None if i == 5 else "C"))]
+    feed += [("C", days[3], "12", "0.5", 3, dt.datetime(2021, 1, 1)), feed[0]]
+    quotes = cut_lineage(quote_rows(spark, feed))
+    assert {r["permno"] for r in sharing_securities(quotes).collect()} == {1, 2}
+    got = enrich_daily(quotes)
+    assert same_rows(rows_of(got), rows_of(series_metrics(current_rows(quotes)).select(*got.columns)))
+
+    alone = own_series_metrics(parse_quotes(current_quotes(quotes.repartition("permno"))))
+    assert alone._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
