@@ -12,7 +12,7 @@ from equiframe import schemas
 from equiframe.config import cut_lineage
 from equiframe.functions.calendar import month_key
 from equiframe.operators.rank import average_rank
-from equiframe.operators.series import series_metrics
+from equiframe.operators.series import long_series, own_series_metrics, series_metrics
 from equiframe.plans.daily import DAILY_SERIES_SQL, current_rows
 from equiframe.plans.fundamentals import FUNDAMENTALS_SQL, current_fundamentals
 from equiframe.plans.panel import COMPANY_YEAR_SQL, build_bundle
@@ -75,12 +75,23 @@ def year_windows(ends: DataFrame) -> DataFrame:
 def performance_to(daily: DataFrame, ends: DataFrame) -> DataFrame:
     """Performance and risk of each ticker over the twelve months up to each of its ``ends``.
 
-    Daily rows meet year-ends, not filings: however many filings share a ticker and an end, its rows are scanned once. They
-    join on ticker and month, and the scan cuts long series into chunks, so a heavily shared ticker is spread over tasks.
+    Daily rows meet year-ends, not filings: however many filings share a ticker and an end, its rows are scanned once. The rows of
+    an ordinary ticker are shuffled once, to its ends, and scanned there. Those of a heavily shared one join on ticker and month,
+    and their scan cuts long series into chunks, so they are spread over tasks.
     """
-    rows = (daily.join(year_windows(ends), ["ticker", "month"], "inner").where(F.col("date") <= F.col("end"))
-            .withColumn("ticker", F.struct("ticker", "end")).withColumn("year", F.year("end")).drop("end"))
-    scanned = series_metrics(cut_lineage(rows))
+    daily = daily.where(F.col("ticker").isNotNull()).select("ticker", "date", "month", "permno", "price", "daily_return")
+    long = long_series(daily)
+    shared = (daily.join(long, "ticker", "left_semi").join(year_windows(ends), ["ticker", "month"], "inner").where(F.col("date") <= F.col("end"))
+              .withColumn("ticker", F.struct("ticker", "end")).withColumn("year", F.year("end")).drop("end"))
+
+    # One row per ticker. A day belongs to the ends of its own month, if they are not before it, and of the eleven months after it.
+    listed = ends.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.collect_set("end").alias("_ends"))
+    around = F.filter("_ends", lambda end: (end >= F.col("date")) & (F.add_months(F.trunc(end, "MM"), -11) <= F.col("date")))
+    ordinary = (daily.join(long, "ticker", "left_anti").repartition("ticker").join(listed, "ticker")
+                .withColumn("end", F.explode(around)).drop("_ends").withColumn("year", F.year("end"))
+                .withColumnRenamed("ticker", "_name").withColumn("ticker", F.struct(F.col("_name").alias("ticker"), "end")).drop("end"))
+    scanned = (own_series_metrics(ordinary, "_name").drop("_name")
+               .unionByName(series_metrics(cut_lineage(shared))))
     last = F.max_by("_year_wealth", F.struct("date", "permno"))
     return (scanned.groupBy("ticker")
             .agg(F.count(F.lit(1)).alias("trading_days"), (last - F.lit(1.0)).alias("cumulative_return"),

@@ -42,6 +42,19 @@ def test_fiscal_year_by_hand(spark):
     assert got[5]["cumulative_return"] == got[5]["calendar_return"] == pytest.approx(1.9 * 1.5 * 0.5 - 1)
 
 
+def test_rows_of_ordinary_tickers_are_scanned_without_being_stored(spark, monkeypatch):
+    """Made-up days: as an ordinary and as a heavily shared ticker, the same rows give the same performance."""
+    days = [dt.date(2019, 1, 31) + dt.timedelta(days=29 * i) for i in range(30)]
+    daily = _daily(spark, [(ticker, day.isoformat(), "1", str((i * 7 % 11 - 5) / 100)) for ticker in ("AAA", "BBB") for i, day in enumerate(days)])
+    ends = spark.createDataFrame([(t, d) for t in ("AAA", "BBB") for d in (dt.date(2020, 1, 31), dt.date(2020, 2, 29), days[20])], "ticker string, end date")
+    real, stored = comparisons.cut_lineage, []
+    monkeypatch.setattr(comparisons, "cut_lineage", lambda df: stored.append(df.count()) or real(df))
+    ordinary = comparisons.performance_to(daily, ends).collect()
+    assert len(ordinary) == 6 and stored == [0]
+    monkeypatch.setattr(comparisons, "long_series", lambda rows: rows.select("ticker").distinct())
+    assert same_rows(ordinary, comparisons.performance_to(daily, ends).collect()) and stored[1] > 0
+
+
 def test_daily_rows_are_not_repeated_per_filing(spark):
     ends = spark.createDataFrame([("AAA", dt.date(2021, 6, 30))] * 50 + [(None, dt.date(2021, 6, 30))], "ticker string, end date")
     windows = comparisons.year_windows(ends).collect()
